@@ -329,3 +329,69 @@ def natural_camp_order(spark: SparkSession, root: str) -> DataFrame:
     out = pop.select("location", "population", first_number("location").alias("number"),
                      is_total.alias("is_total"))
     return out.withColumn("rank", natural_rank(F.col("location"), F.col("is_total").cast("int")))
+
+
+# ---------------------------------------------------------------- SQL statements
+# The same reports in plain SQL over the registers (DuckDB dialect).
+
+WEEKLY_TESTS_CASES_SQL = """
+WITH days AS (
+  SELECT DATE '1899-12-30' + CAST(trim(date) AS INTEGER) AS d, * FROM daily_tests
+  WHERE regexp_full_match(trim(date), '[0-9]+')
+), long AS (
+  SELECT 'FDMN' AS "group", d, fdmn AS t, fdmn_positive AS p FROM days
+  UNION ALL SELECT 'Host', d, host, host_positive FROM days
+)
+SELECT "group", date_trunc('week', d)::DATE AS week_start,
+       strftime(date_trunc('week', d), '%G') || ' W' || strftime(date_trunc('week', d), '%V') AS week_label,
+       coalesce(sum(t), 0)::DOUBLE AS tests, coalesce(sum(p), 0)::DOUBLE AS positives,
+       CASE WHEN coalesce(sum(t), 0) <> 0 THEN coalesce(sum(p), 0) / coalesce(sum(t), 0) END AS positivity
+FROM long GROUP BY ALL
+"""
+
+DAILY_TESTS_LONG_SQL = """
+WITH days AS (
+  SELECT DATE '1899-12-30' + CAST(trim(date) AS INTEGER) AS d, * FROM daily_tests
+  WHERE regexp_full_match(trim(date), '[0-9]+')
+)
+SELECT d AS date, 'FDMN' AS "group", 'tested' AS kind, fdmn AS value FROM days
+UNION ALL SELECT d, 'Host', 'tested', host FROM days
+UNION ALL SELECT d, 'FDMN', 'positive', fdmn_positive FROM days
+UNION ALL SELECT d, 'Host', 'positive', host_positive FROM days
+"""
+
+NATIONAL_RATES_SQL = """
+WITH r AS (SELECT iso_code, CAST(date AS DATE) AS date, new_tests, new_cases, new_deaths, population
+           FROM national_series),
+per_iso AS (
+  SELECT iso_code, max(date) AS last_date, coalesce(sum(new_tests), 0) AS tests,
+         coalesce(sum(new_cases), 0) AS cases, coalesce(sum(new_deaths), 0) AS deaths,
+         arg_max(population, date) AS population FROM r GROUP BY iso_code
+), m AS (
+  SELECT r.iso_code, CASE WHEN count(r.new_cases) = 7 AND count(DISTINCT r.date) = 7
+                          THEN avg(r.new_cases) END AS cases_mean_7d
+  FROM r JOIN per_iso p ON r.iso_code = p.iso_code AND r.date BETWEEN p.last_date - 6 AND p.last_date
+  GROUP BY r.iso_code
+)
+SELECT p.iso_code, last_date, tests, cases, deaths, population,
+       CASE WHEN population <> 0 THEN tests * 1000000 / population END AS tests_per_million,
+       CASE WHEN population <> 0 THEN cases * 1000000 / population END AS cases_per_million,
+       CASE WHEN population <> 0 THEN deaths * 1000000 / population END AS deaths_per_million,
+       cases_mean_7d
+FROM per_iso p LEFT JOIN m USING (iso_code)
+"""
+
+NATURAL_CAMP_ORDER_SQL = """
+SELECT location, population,
+       CAST(nullif(regexp_extract(location, '[0-9]+'), '') AS INTEGER) AS number,
+       location IN ('FDMN', 'Host', 'District Total') AS is_total,
+       CAST(row_number() OVER (ORDER BY location IN ('FDMN', 'Host', 'District Total'),
+             CAST(nullif(regexp_extract(location, '[0-9]+'), '') AS INTEGER) NULLS LAST,
+             location) AS INTEGER) AS rank
+FROM population
+"""
+
+NATIONAL_SERIES_EXTRACT_SQL = """
+SELECT CAST(date AS DATE) AS date, new_tests, new_cases, new_deaths, population
+FROM national_series WHERE iso_code = 'XKA'
+"""

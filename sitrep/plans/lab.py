@@ -361,3 +361,87 @@ def approx_age_quantiles_by_camp(spark: SparkSession, root: str,
     out = tests.groupBy("camp").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("camp", "n", *[F.col("_q")[i].cast("double").alias(name)
                                      for i, name in enumerate(["p25", "p50", "p75", "p90"])])
+
+
+# ---------------------------------------------------------------- SQL statements
+# The same reports stated in plain SQL over the registers (DuckDB dialect);
+# the tests compare the Spark jobs with them.
+
+_CURRENT_TESTS_SQL = """
+WITH cur AS (
+  SELECT arg_max(s, s.received_at) AS r FROM lab_samples s GROUP BY s.sample_id
+), clean AS (
+  SELECT r.sample_id AS sample_id, r.date_of_case_detection AS d,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.camp_patients_residence)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS camp,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.nationality)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS nationality,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.sample_type)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS sample_type,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.laboratory_result)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS result,
+    r.sex AS sex, r.age AS age
+  FROM cur
+), tests AS (
+  SELECT *, result = 'positive' AS positive FROM clean
+  WHERE result IN ('positive', 'negative')
+    AND NOT coalesce(sample_type IN ('follow_up', 'humanitarian_worker'), false)
+)
+"""
+
+TESTING_BY_CAMP_SQL = _CURRENT_TESTS_SQL + """
+, as_of AS (SELECT max(d) AS a FROM clean)
+, per_camp AS (
+  SELECT camp, count(*) AS tests,
+         count(*) FILTER (WHERE d BETWEEN (SELECT a FROM as_of) - 7 AND (SELECT a FROM as_of)) AS tests_7d,
+         count(*) FILTER (WHERE positive) AS positives
+  FROM tests WHERE camp LIKE 'camp\\_%' ESCAPE '\\' GROUP BY camp
+), pop AS (
+  SELECT nullif(regexp_replace(regexp_replace(lower(trim(location)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS camp,
+         population FROM population
+)
+SELECT c.camp, c.tests, c.tests_7d, c.positives, c.positives / c.tests AS positivity,
+       p.population, CASE WHEN p.population <> 0 THEN c.tests * 10000.0 / p.population END AS tests_per_10k
+FROM per_camp c LEFT JOIN pop p USING (camp)
+"""
+
+POSITIVITY_BY_SEX_SQL = _CURRENT_TESTS_SQL + """
+, labelled AS (
+  SELECT CASE WHEN sex IS NULL THEN '(missing)'
+              WHEN lower(trim(sex)) IN ('m', 'male') THEN 'male'
+              WHEN lower(trim(sex)) IN ('f', 'female') THEN 'female' ELSE 'other' END AS sex,
+         positive FROM tests
+), xn AS (
+  SELECT sex, count(*) FILTER (WHERE positive) AS x, count(*) AS n FROM labelled GROUP BY sex
+), t AS (
+  SELECT sex, x, n, x / n AS est, least(0.5, abs(x - n / 2)) AS y,
+         1.959963984540054 AS z FROM xn
+), s AS (
+  SELECT *, 2 * pow(abs(x - n / 2) - y, 2) / (n / 2) AS statistic,
+         z * z / (2 * n) AS h, est + y / n AS pu, est - y / n AS pl FROM t
+), e AS (
+  SELECT *, sqrt(statistic / 2) AS q, 1.0 / (1.0 + 0.5 * sqrt(statistic / 2)) AS tt FROM s
+)
+SELECT sex, x, n, est AS estimate,
+  tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
+    tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398 + tt * (1.48851587 +
+    tt * (-0.82215223 + tt * 0.17087277))))))))) AS p_value,
+  CASE WHEN pl <= 0 THEN 0 ELSE (pl + h - z * sqrt(pl * (1 - pl) / n + h / (2 * n))) / (1 + 2 * h) END AS lower,
+  CASE WHEN pu >= 1 THEN 1 ELSE (pu + h + z * sqrt(pu * (1 - pu) / n + h / (2 * n))) / (1 + 2 * h) END AS upper
+FROM e
+"""
+
+CAMP_DAY_GRID_SQL = _CURRENT_TESTS_SQL + """
+, rows AS (SELECT camp, d AS date, positive FROM tests WHERE camp LIKE 'camp\\_%' ESCAPE '\\' AND d IS NOT NULL)
+, grid AS (SELECT c.camp, t.date FROM (SELECT DISTINCT camp FROM rows) c, (SELECT DISTINCT date FROM rows) t)
+, counts AS (SELECT camp, date, count(*) AS tests, count(*) FILTER (WHERE positive) AS positives FROM rows GROUP BY ALL)
+SELECT g.camp, g.date, coalesce(c.tests, 0) AS tests, coalesce(c.positives, 0) AS positives,
+       sum(coalesce(c.tests, 0)) OVER (PARTITION BY g.camp ORDER BY g.date)::BIGINT AS cumulative_tests
+FROM grid g LEFT JOIN counts c USING (camp, date)
+"""
+
+RESULT_CORRECTIONS_SQL = """
+WITH m AS (SELECT DISTINCT ON (sample_id, received_at) sample_id, received_at,
+                  lower(trim(laboratory_result)) AS result FROM lab_samples)
+SELECT sample_id, count(*) AS messages, arg_min_null(result, received_at) AS first_result,
+       arg_max_null(result, received_at) AS current_result, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM m GROUP BY sample_id
+HAVING count(DISTINCT result) + max(CASE WHEN result IS NULL THEN 1 ELSE 0 END) >= 2
+"""
