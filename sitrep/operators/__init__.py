@@ -1,6 +1,6 @@
 """DataFrame operators used by the report jobs."""
 
-from sitrep.operators.latest import latest_per_key, first_per_key, distinct_by
+from sitrep.operators.latest import latest_per_key, first_per_key, distinct_by, materialize
 from sitrep.operators.grid import day_span, explode_days, aggregate_on_grid, fill_down
 from sitrep.operators.rolling import rolling, cumulative, lag_rows, growth_ratio
 from sitrep.operators.reshape import (longer, wider, clean_names, snake_case, flatten_structs,
@@ -10,7 +10,7 @@ from sitrep.operators.aggregate import (sum0, sum_strict, add_strict, add_zero,
 from sitrep.operators.joins import small_side, full_join_null_safe, BROADCAST_ROW_LIMIT
 
 __all__ = [
-    "latest_per_key", "first_per_key", "distinct_by", "day_span", "explode_days",
+    "latest_per_key", "first_per_key", "distinct_by", "materialize", "day_span", "explode_days",
     "aggregate_on_grid", "fill_down", "rolling", "cumulative", "lag_rows", "growth_ratio",
     "longer", "wider", "clean_names", "snake_case", "flatten_structs", "unnest_parallel",
     "sum0", "sum_strict", "add_strict", "add_zero", "with_total_row", "share_of",

@@ -46,3 +46,20 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeated rows that share ``keys`` (they are copies of one record).
     Planned as an aggregation, so copies are merged map-side."""
     return df.dropDuplicates(list(keys))
+
+
+def materialize(df: DataFrame, name: str = "aggregate") -> DataFrame:
+    """Write an aggregated frame as a table in the shared checkpoint folder
+    and read it back, cutting its lineage.
+
+    Used where a small aggregate (per group and day, per camp) feeds several
+    branches of a report - its bounds, its grid, its values.  Without it each
+    branch would rescan and re-aggregate the raw register; with it the raw
+    data is read once, and a lost executor never forces a recompute from the
+    raw files.
+    """
+    from sitrep.session import work_dir
+    spark = df.sparkSession
+    path = work_dir(spark, f"materialized/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

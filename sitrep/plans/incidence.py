@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from sitrep.functions import (excel_date, first_number, is_whole_number_text, normalised,
                               per, safe_ratio, week_label, week_start)
 from sitrep.operators import (aggregate_on_grid, explode_days, growth_ratio, lag_rows,
-                              rolling, small_side, sum0, with_total_row)
+                              materialize, rolling, small_side, sum0, with_total_row)
 from sitrep.plans.linelist import unified_linelist
 from sitrep.sources import read_register, write_delimited
 from sitrep.session import work_dir
@@ -63,10 +63,12 @@ def daily_rows(cases: DataFrame, tests_sheet: DataFrame, national: DataFrame) ->
 def incidence(rows: DataFrame) -> DataFrame:
     """Complete (group, date) grid over the overall first to last date, with
     tests, cases and deaths summed (0 where missing)."""
-    span = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    groups = rows.select("group").distinct()
+    daily = materialize(rows.groupBy("group", "date").agg(
+        *[F.sum(c).alias(c) for c in ("tests", "cases", "deaths_by_detection")]), "incidence")
+    span = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    groups = daily.select("group").distinct()
     grid = explode_days(groups, "date", span.select("lo").scalar(), span.select("hi").scalar())
-    return aggregate_on_grid(rows, grid, ["group", "date"],
+    return aggregate_on_grid(daily, grid, ["group", "date"],
                              sums={"tests": F.col("tests"), "cases": F.col("cases"),
                                    "deaths_by_detection": F.col("deaths_by_detection")})
 
@@ -129,14 +131,16 @@ def locations(cases: DataFrame, population: DataFrame, min_count: float = 5.0) -
     """Per (group, location): cases, deaths, cases of the last ISO week, cases
     of the 7 days ending the location's last date, growth against the 7 days
     before, population and cases per 10,000."""
-    as_of = cases.agg(F.max("detection_date")).scalar()
-    rows = cases.where(F.col("detection_date").isNotNull() & F.col("location").isNotNull())
-    daily = rows.groupBy("group", "location", F.col("detection_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.count_if(F.col("is_death") & F.col("death_date").isNotNull()).alias("deaths"))
+    all_days = materialize(
+        cases.groupBy("group", "location", F.col("detection_date").alias("date")).agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.count_if(F.col("is_death") & F.col("death_date").isNotNull()).alias("deaths")),
+        "locations")
+    as_of = all_days.agg(F.max("date")).scalar()
+    daily = all_days.where(F.col("date").isNotNull() & F.col("location").isNotNull())
     last = F.max("date").over(Window.partitionBy("group", "location"))
     daily = daily.withColumn("_last", last)
-    monday = week_start(F.lit(as_of)) if False else F.trunc(as_of, "week")
+    monday = F.trunc(as_of, "week")
     recent = F.col("date") > F.date_sub(F.col("_last"), 7)
     before = (F.col("date") > F.date_sub(F.col("_last"), 14)) & ~recent
     per_loc = daily.groupBy("group", "location").agg(
@@ -217,13 +221,14 @@ def camp_map_classes(spark: SparkSession, root: str) -> DataFrame:
 def epi_curve(cases: DataFrame) -> DataFrame:
     """Daily cases per group on the overall day span with the 7-day mean; the
     first 6 days of the span get 0."""
-    rows = cases.where(F.col("detection_date").isNotNull()).select(
-        "group", F.col("detection_date").alias("date"))
+    rows = materialize(cases.where(F.col("detection_date").isNotNull()).groupBy(
+        "group", F.col("detection_date").alias("date")).agg(F.count(F.lit(1)).alias("cases")),
+        "epi_curve")
     span = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = explode_days(rows.select("group").distinct(), "date",
                         span.select("lo").scalar(), span.select("hi").scalar())
-    daily = aggregate_on_grid(rows, grid, ["group", "date"], sums={},
-                              counts={"cases": F.lit(True)})
+    daily = aggregate_on_grid(rows, grid, ["group", "date"], sums={"cases": F.col("cases")})
+    daily = daily.withColumn("cases", F.col("cases").cast("long"))
     return daily.withColumn("mean_7d", rolling("cases", ["group"], ["date"], 7, how="avg",
                                                partial=0.0))
 

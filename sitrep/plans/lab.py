@@ -15,7 +15,7 @@ from sitrep.functions import (age_years, clean_token, cut_bands, iso_week, iso_y
                               month_start, prop_test_columns, safe_ratio, per, week_start)
 from sitrep.functions.classify import DECADE_BANDS, MISSING, sex_label
 from sitrep.operators import (aggregate_on_grid, cumulative, explode_days, lag_rows,
-                              latest_per_key, rolling, small_side)
+                              latest_per_key, materialize, rolling, small_side, sum0)
 from sitrep.session import work_dir
 from sitrep.sources import read_register, write_snapshot
 
@@ -127,20 +127,38 @@ def lab_samples_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
 
 # ---------------------------------------------------------------- reports
 
+def daily_test_counts(current: DataFrame, keys: list, camps_only: bool = True) -> DataFrame:
+    """Current samples counted per ``keys`` and detection date: all samples,
+    tests and positive tests.  One pass over the samples; the result is small
+    (keys x days) and written to the checkpoint folder, so reports that need
+    both a reference date and per-group figures read the raw data once."""
+    is_test = F.col("result").isin(*TEST_RESULTS) & ~F.coalesce(
+        F.col("sample_type").isin(*EXCLUDED_SAMPLE_TYPES), F.lit(False))
+    if camps_only:
+        is_test = is_test & F.coalesce(F.col("camp").startswith("camp_"), F.lit(False))
+    is_test = F.coalesce(is_test, F.lit(False))
+    counts = current.groupBy(*keys, F.col("date_of_case_detection").alias("date")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(is_test).alias("tests"),
+        F.count_if(is_test & (F.col("result") == "positive")).alias("positives"))
+    return materialize(counts)
+
+
 def testing_by_camp(current: DataFrame, population: DataFrame) -> DataFrame:
     """Per camp: tests, tests of the last 7 days (as_of - 7 .. as_of, eight
     dates), positives, positivity, tests per 10,000 people."""
-    as_of = current.agg(F.max("date_of_case_detection")).scalar()
-    tests = tests_of(current)
-    per_camp = tests.groupBy("camp").agg(
-        F.count(F.lit(1)).alias("tests"),
-        F.count_if(F.col("date_of_case_detection").between(F.date_sub(as_of, 7), as_of))
-         .alias("tests_7d"),
-        F.count_if(F.col("positive")).alias("positives"))
+    daily = daily_test_counts(current, ["camp"])
+    as_of = daily.agg(F.max("date")).scalar()
+    per_camp = daily.where(F.col("tests") > 0).groupBy("camp").agg(
+        F.sum("tests").alias("tests"),
+        sum0(F.when(F.col("date").between(F.date_sub(as_of, 7), as_of), F.col("tests")))
+        .alias("tests_7d"),
+        F.sum("positives").alias("positives"))
     pop = small_side(population.select(clean_token("location").alias("camp"),
                                        F.col("population")))
     out = per_camp.join(pop, "camp", "left")
-    return out.select("camp", "tests", "tests_7d", "positives",
+    return out.select("camp", F.col("tests").cast("long"), F.col("tests_7d").cast("long"),
+                      F.col("positives").cast("long"),
                       safe_ratio("positives", "tests").alias("positivity"),
                       "population", per("tests", "population", 10_000).alias("tests_per_10k"))
 
@@ -161,48 +179,54 @@ def lab_result_shares_by_camp(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("count") / total).alias("share"))
 
 
-def camp_day_grid(tests: DataFrame) -> DataFrame:
+def camp_day_grid(daily: DataFrame) -> DataFrame:
     """Tests and positives per (camp, date) on the grid of every camp seen
-    times every date seen, with the running total of tests per camp."""
-    rows = tests.where(F.col("date_of_case_detection").isNotNull()).select(
-        "camp", F.col("date_of_case_detection").alias("date"), "positive")
-    bounds = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    camps = rows.select("camp").distinct()
-    dates_seen = rows.select("date").distinct()
+    times every date seen, with the running total of tests per camp.
+    ``daily`` holds test counts per (camp, date) with at least one test."""
+    daily = daily.where(F.col("date").isNotNull() & (F.col("tests") > 0))
+    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    camps = daily.select("camp").distinct()
+    dates_seen = daily.select("date").distinct()
     grid = (explode_days(camps, "date", bounds.select("lo").scalar(), bounds.select("hi").scalar())
             .join(dates_seen, "date", "left_semi"))
-    out = aggregate_on_grid(rows, grid, ["camp", "date"], sums={},
-                            counts={"tests": F.lit(True), "positives": F.col("positive")})
+    out = aggregate_on_grid(daily, grid, ["camp", "date"],
+                            sums={"tests": F.col("tests"), "positives": F.col("positives")})
+    out = out.select("camp", "date", F.col("tests").cast("long"),
+                     F.col("positives").cast("long"))
     return out.withColumn("cumulative_tests",
                           cumulative("tests", ["camp"], ["date"]).cast("long"))
 
 
+def _camp_tests_daily(spark: SparkSession, root: str) -> DataFrame:
+    current = current_samples(read_register(spark, root, "lab_samples"))
+    return daily_test_counts(current, ["camp"]).where(F.col("tests") > 0)
+
+
 def lab_camp_day_grid(spark: SparkSession, root: str) -> DataFrame:
-    return camp_day_grid(_tests(spark, root)).select(
-        "camp", "date", "tests", "positives", "cumulative_tests")
+    return camp_day_grid(_camp_tests_daily(spark, root))
 
 
-def compound_growth(tests: DataFrame, lag: int = 7, base: float = 10.0) -> DataFrame:
+def compound_growth(daily: DataFrame, lag: int = 7, base: float = 10.0) -> DataFrame:
     """Per camp and day (its own first to last date, missing days 0): tests,
     cumulative tests, daily compound growth of the cumulative over ``lag``
-    days when the earlier value exceeds ``base``, and its 7-row mean."""
-    rows = tests.where(F.col("date_of_case_detection").isNotNull()).select(
-        "camp", F.col("date_of_case_detection").alias("date"))
-    spans = rows.groupBy("camp").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    days when the earlier value exceeds ``base``, and its 7-row mean.
+    ``daily`` holds test counts per (camp, date)."""
+    daily = daily.where(F.col("date").isNotNull() & (F.col("tests") > 0))
+    spans = daily.groupBy("camp").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = explode_days(spans, "date", F.col("lo"), F.col("hi")).select("camp", "date")
-    daily = aggregate_on_grid(rows, grid, ["camp", "date"], sums={},
-                              counts={"tests": F.lit(True)})
+    out = aggregate_on_grid(daily, grid, ["camp", "date"], sums={"tests": F.col("tests")})
     keys, order = ["camp"], ["date"]
-    daily = daily.withColumn("cumulative", cumulative("tests", keys, order).cast("long"))
+    out = out.withColumn("tests", F.col("tests").cast("long"))
+    out = out.withColumn("cumulative", cumulative("tests", keys, order).cast("long"))
     earlier = lag_rows("cumulative", keys, order, lag)
-    daily = daily.withColumn(
+    out = out.withColumn(
         "growth", F.when(earlier > base,
                          F.pow(F.col("cumulative") / earlier, 1.0 / lag) - 1))
-    return daily.withColumn("growth_mean_7", rolling("growth", keys, order, 7, how="avg"))
+    return out.withColumn("growth_mean_7", rolling("growth", keys, order, 7, how="avg"))
 
 
 def lab_compound_growth(spark: SparkSession, root: str) -> DataFrame:
-    return compound_growth(_tests(spark, root)).select(
+    return compound_growth(_camp_tests_daily(spark, root)).select(
         "camp", "date", "tests", "cumulative", "growth", "growth_mean_7")
 
 
@@ -262,8 +286,9 @@ def positivity_weekly_interval(spark: SparkSession, root: str) -> DataFrame:
         F.col("date_of_case_detection").isNotNull())
     tests = tests.select(F.coalesce("nationality", F.lit("missing")).alias("nationality"),
                          week_start("date_of_case_detection").alias("week_start"), "positive")
-    last_week = tests.agg(F.max("week_start")).scalar()
-    counts = _xn(tests.where(F.col("week_start") < last_week), ["nationality", "week_start"])
+    weekly = materialize(_xn(tests, ["nationality", "week_start"]))
+    last_week = weekly.agg(F.max("week_start")).scalar()
+    counts = weekly.where(F.col("week_start") < last_week)
     return _prop_test(counts, ["nationality", "week_start"])
 
 
@@ -283,18 +308,19 @@ def positivity_by_sex(spark: SparkSession, root: str) -> DataFrame:
 def positivity_last90_by_group_age(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Positivity of the last ``days`` days per nationality and age band, on
     the full grid of both nationalities and all bands."""
-    current = current_samples(read_register(spark, root, "lab_samples"))
-    as_of = current.agg(F.max("date_of_case_detection")).scalar()
-    tests = tests_of(current, camps_only=False).where(
-        F.col("nationality").isin("fdmn", "host")
-        & F.col("date_of_case_detection").between(F.date_sub(as_of, days), as_of))
-    tests = tests.withColumn("band", cut_bands("age", AGE_BANDS, missing=MISSING))
-    spark_ = current.sparkSession
-    grid = spark_.createDataFrame(
-        [(g, b) for g in ("fdmn", "host") for b in AGE_BAND_LABELS], "nationality string, band string")
-    out = aggregate_on_grid(tests, grid, ["nationality", "band"], sums={},
-                            counts={"tests": F.lit(True), "positives": F.col("positive")})
-    return out.select("nationality", "band", "tests", "positives",
+    current = current_samples(read_register(spark, root, "lab_samples")).withColumn(
+        "band", cut_bands("age", AGE_BANDS, missing=MISSING))
+    daily = daily_test_counts(current, ["nationality", "band"], camps_only=False)
+    as_of = daily.agg(F.max("date")).scalar()
+    recent = daily.where(F.col("nationality").isin("fdmn", "host")
+                         & F.col("date").between(F.date_sub(as_of, days), as_of))
+    grid = spark.createDataFrame(
+        [(g, b) for g in ("fdmn", "host") for b in AGE_BAND_LABELS],
+        "nationality string, band string")
+    out = aggregate_on_grid(recent, grid, ["nationality", "band"],
+                            sums={"tests": F.col("tests"), "positives": F.col("positives")})
+    return out.select("nationality", "band", F.col("tests").cast("long"),
+                      F.col("positives").cast("long"),
                       safe_ratio("positives", "tests").alias("positivity"))
 
 

@@ -14,18 +14,24 @@ CHECKED_REGISTERS = ["lab_samples", "case_linelist", "case_documents", "facility
 
 def repeats(name: str, df: DataFrame) -> DataFrame:
     """One row: rows read, distinct rows, exact repeats, distinct keys and
-    keys held by more than one distinct row (NULLs compare equal)."""
+    keys held by more than one distinct row (NULLs compare equal).
+
+    Each distinct row is counted once with its multiplicity, then the
+    distinct rows are counted per key: two aggregations, both combined
+    map-side, and no second scan of the register."""
     key = df.columns[0]
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    per_key = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = per_key.agg(F.sum("_n").alias("distinct_rows"), F.count(F.lit(1)).alias("keys"),
-                       F.count_if(F.col("_n") > 1).alias("changed_keys"))
-    return rows.select(
-        F.lit(name).alias("table_name"), "rows",
-        keys.select("distinct_rows").scalar().alias("distinct_rows"),
-        (F.col("rows") - keys.select("distinct_rows").scalar()).alias("repeated"),
-        keys.select("keys").scalar().alias("keys"),
-        keys.select("changed_keys").scalar().alias("changed_keys"))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.groupBy(key).agg(F.sum("_copies").alias("_rows"),
+                                      F.count(F.lit(1)).alias("_distinct"))
+    out = per_key.agg(F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"),
+                      F.count(F.lit(1)).alias("keys"),
+                      F.count_if(F.col("_distinct") > 1).alias("changed_keys"))
+    return out.select(F.lit(name).alias("table_name"),
+                      F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                      F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
+                      (F.coalesce("rows", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0)))
+                      .cast("long").alias("repeated"),
+                      "keys", "changed_keys")
 
 
 def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
