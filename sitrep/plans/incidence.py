@@ -16,7 +16,7 @@ from sitrep.functions import (excel_date, first_number, is_whole_number_text, no
                               per, safe_ratio, week_label, week_start)
 from sitrep.operators import (aggregate_on_grid, explode_days, growth_ratio, lag_rows,
                               materialize, rolling, small_side, sum0, with_total_row)
-from sitrep.plans.linelist import unified_linelist
+from sitrep.plans.linelist import UNIFIED_CASES_SQL, unified_linelist
 from sitrep.sources import read_register, write_delimited
 from sitrep.session import work_dir
 
@@ -400,3 +400,91 @@ NATIONAL_SERIES_EXTRACT_SQL = """
 SELECT CAST(date AS DATE) AS date, new_tests, new_cases, new_deaths, population
 FROM national_series WHERE iso_code = 'XKA'
 """
+
+DAILY_INCIDENCE_SQL = """
+WITH cases AS (SELECT * FROM ({unified}) WHERE detection_date IS NOT NULL),
+days AS (SELECT DATE '1899-12-30' + CAST(trim(date) AS INTEGER) AS d, * FROM daily_tests
+         WHERE regexp_full_match(trim(date), '[0-9]+')),
+rows AS (
+  SELECT "group", detection_date AS date, NULL::DOUBLE AS tests, 1.0 AS cases,
+         CAST(is_death AS DOUBLE) AS deaths FROM cases
+  UNION ALL SELECT 'FDMN', d, fdmn, NULL, NULL FROM days
+  UNION ALL SELECT 'Host', d, host, NULL, NULL FROM days
+  UNION ALL SELECT 'National', TRY_CAST(date AS DATE), new_tests, new_cases, new_deaths
+            FROM national_series WHERE iso_code = 'XKA'
+),
+r AS (SELECT * FROM rows WHERE date IS NOT NULL),
+grid AS (
+  SELECT g."group", unnest(generate_series((SELECT min(date) FROM r), (SELECT max(date) FROM r),
+                                           INTERVAL 1 DAY))::DATE AS date
+  FROM (SELECT DISTINCT "group" FROM r) g
+),
+agg AS (SELECT "group", date, sum(tests) AS tests, sum(cases) AS cases, sum(deaths) AS deaths
+        FROM r GROUP BY ALL)
+SELECT grid."group", grid.date, coalesce(agg.tests, 0)::DOUBLE AS tests,
+       coalesce(agg.cases, 0)::DOUBLE AS cases, coalesce(agg.deaths, 0)::DOUBLE AS deaths_by_detection
+FROM grid LEFT JOIN agg USING ("group", date)
+"""
+
+HEADLINE_TABLE_SQL = """
+WITH daily AS ({daily}),
+as_of AS (SELECT max(date) AS a FROM daily),
+w AS (
+  SELECT *,
+    CASE WHEN count(*) OVER (PARTITION BY "group" ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+         THEN sum(cases) OVER (PARTITION BY "group" ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS r
+  FROM daily
+), g AS (
+  SELECT *, lag(r, 7) OVER (PARTITION BY "group" ORDER BY date) AS l FROM w
+), gg AS (
+  SELECT *, CASE WHEN r > 5 AND l > 5 THEN r / l - 1 ELSE 0 END AS gr FROM g
+), per AS (
+  SELECT "group", sum(cases) AS total_cases, sum(tests) AS total_tests,
+         sum(deaths_by_detection) AS total_deaths,
+         coalesce(sum(cases) FILTER (WHERE date > (SELECT a FROM as_of) - 7), 0) AS cases_7d,
+         avg(gr) FILTER (WHERE date > (SELECT a FROM as_of) - 7) AS growth
+  FROM gg GROUP BY "group"
+), pops AS (
+  SELECT location AS "group", population::DOUBLE AS population FROM population
+  UNION ALL
+  SELECT 'National', arg_max(population, CAST(date AS DATE)) FROM national_series WHERE iso_code = 'XKA'
+)
+SELECT per."group", total_cases, total_tests, total_deaths, population,
+  CASE WHEN population <> 0 THEN total_cases * 1000000 / population END AS cases_per_million,
+  CASE WHEN population <> 0 THEN total_tests * 1000000 / population END AS tests_per_million,
+  CASE WHEN population <> 0 THEN total_deaths * 1000000 / population END AS deaths_per_million,
+  cases_7d, growth,
+  CASE WHEN total_tests <> 0 THEN total_cases / total_tests END AS positivity,
+  CASE WHEN total_cases <> 0 THEN total_deaths / total_cases END AS cfr
+FROM per LEFT JOIN pops USING ("group")
+"""
+
+LOCATION_TABLE_SQL = """
+WITH u AS ({unified}),
+as_of AS (SELECT max(detection_date) AS a FROM u),
+daily AS (
+  SELECT "group", location, detection_date AS date, count(*) AS cases,
+         count(*) FILTER (WHERE is_death AND death_date IS NOT NULL) AS deaths
+  FROM u WHERE detection_date IS NOT NULL AND location IS NOT NULL GROUP BY ALL
+), l AS (SELECT *, max(date) OVER (PARTITION BY "group", location) AS last FROM daily),
+per AS (
+  SELECT "group", location, sum(cases) AS cases, sum(deaths) AS deaths,
+    coalesce(sum(cases) FILTER (WHERE date BETWEEN date_trunc('week', (SELECT a FROM as_of))::DATE
+                                 AND date_trunc('week', (SELECT a FROM as_of))::DATE + 6), 0) AS cases_last_week,
+    coalesce(sum(cases) FILTER (WHERE date > last - 7), 0) AS cases_7d,
+    coalesce(sum(cases) FILTER (WHERE date > last - 14 AND date <= last - 7), 0) AS prev_7d
+  FROM l GROUP BY ALL
+), pop AS (
+  SELECT regexp_replace(lower(trim(regexp_replace(location, '\\s+', ' ', 'g'))), '^camp\\s+', '') AS location,
+         population FROM population
+)
+SELECT "group", per.location, cases::BIGINT AS cases, deaths::BIGINT AS deaths,
+  cases_last_week::BIGINT AS cases_last_week, cases_7d::BIGINT AS cases_7d,
+  CASE WHEN cases_7d >= 5 AND prev_7d >= 5 THEN cases_7d / prev_7d - 1 ELSE 0 END AS growth,
+  population, CASE WHEN population <> 0 THEN cases * 10000.0 / population END AS cases_per_10k
+FROM per LEFT JOIN pop USING (location)
+"""
+
+DAILY_INCIDENCE_SQL = DAILY_INCIDENCE_SQL.format(unified=UNIFIED_CASES_SQL)
+HEADLINE_TABLE_SQL = HEADLINE_TABLE_SQL.format(daily=DAILY_INCIDENCE_SQL)
+LOCATION_TABLE_SQL = LOCATION_TABLE_SQL.format(unified=UNIFIED_CASES_SQL)
