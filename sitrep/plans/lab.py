@@ -471,3 +471,65 @@ SELECT sample_id, count(*) AS messages, arg_min_null(result, received_at) AS fir
 FROM m GROUP BY sample_id
 HAVING count(DISTINCT result) + max(CASE WHEN result IS NULL THEN 1 ELSE 0 END) >= 2
 """
+
+_PROP_TEST_SQL = """
+, t AS (SELECT *, x / n AS est, least(0.5, abs(x - n / 2)) AS y, 1.959963984540054 AS z FROM xn)
+, s AS (SELECT *, 2 * pow(abs(x - n / 2) - y, 2) / (n / 2) AS statistic, z * z / (2 * n) AS h,
+               est + y / n AS pu, est - y / n AS pl FROM t)
+, e AS (SELECT *, sqrt(statistic / 2) AS q, 1.0 / (1.0 + 0.5 * sqrt(statistic / 2)) AS tt FROM s)
+, pt AS (
+  SELECT *, est AS estimate,
+    tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
+      tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398 + tt * (1.48851587 +
+      tt * (-0.82215223 + tt * 0.17087277))))))))) AS p_value,
+    CASE WHEN pl <= 0 THEN 0 ELSE (pl + h - z * sqrt(pl * (1 - pl) / n + h / (2 * n))) / (1 + 2 * h) END AS lower,
+    CASE WHEN pu >= 1 THEN 1 ELSE (pu + h + z * sqrt(pu * (1 - pu) / n + h / (2 * n))) / (1 + 2 * h) END AS upper
+  FROM e)
+"""
+
+POSITIVITY_WEEKLY_SQL = _CURRENT_TESTS_SQL + """
+, w AS (SELECT coalesce(nationality, 'missing') AS nationality, date_trunc('week', d)::DATE AS week_start,
+               positive FROM tests WHERE d IS NOT NULL)
+, xn AS (SELECT nationality, week_start, count(*) FILTER (WHERE positive) AS x, count(*) AS n
+         FROM w WHERE week_start < (SELECT max(week_start) FROM w) GROUP BY ALL)
+""" + _PROP_TEST_SQL + """
+SELECT nationality, week_start, x, n, estimate, statistic, p_value, lower, upper FROM pt
+"""
+
+_AGE_SQL = """CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND CAST(trim(age) AS DOUBLE) BETWEEN 0 AND 120 THEN CAST(trim(age) AS DOUBLE) END"""
+_BAND_SQL = """CASE WHEN a IS NULL THEN '(missing)' WHEN a >= 50 THEN '50+' WHEN a >= 40 THEN '40-49'
+          WHEN a >= 30 THEN '30-39' WHEN a >= 20 THEN '20-29' WHEN a >= 10 THEN '10-19' ELSE '0-9' END"""
+
+POSITIVITY_BY_AGE_BAND_SQL = _CURRENT_TESTS_SQL + f"""
+, b AS (SELECT {_BAND_SQL} AS band, positive FROM (SELECT *, {_AGE_SQL} AS a FROM tests))
+, xn AS (SELECT band, count(*) FILTER (WHERE positive) AS x, count(*) AS n FROM b GROUP BY band)
+""" + _PROP_TEST_SQL + """
+SELECT band, x, n, estimate, lower, upper FROM pt
+"""
+
+COMPOUND_GROWTH_SQL = _CURRENT_TESTS_SQL + """
+, rows AS (SELECT camp, d AS date FROM tests WHERE camp LIKE 'camp\\_%' ESCAPE '\\' AND d IS NOT NULL)
+, spans AS (SELECT camp, min(date) AS lo, max(date) AS hi FROM rows GROUP BY camp)
+, grid AS (SELECT camp, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM spans)
+, counts AS (SELECT camp, date, count(*) AS n FROM rows GROUP BY ALL)
+, daily AS (SELECT g.camp, g.date, coalesce(c.n, 0) AS tests FROM grid g LEFT JOIN counts c USING (camp, date))
+, cum AS (SELECT *, sum(tests) OVER (PARTITION BY camp ORDER BY date)::BIGINT AS cumulative FROM daily)
+, gr AS (SELECT *, CASE WHEN lag(cumulative, 7) OVER (PARTITION BY camp ORDER BY date) > 10
+            THEN pow(cumulative / lag(cumulative, 7) OVER (PARTITION BY camp ORDER BY date), 1.0 / 7) - 1 END AS growth
+         FROM cum)
+SELECT camp, date, tests, cumulative, growth,
+  CASE WHEN count(growth) OVER (PARTITION BY camp ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+       THEN avg(growth) OVER (PARTITION BY camp ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS growth_mean_7
+FROM gr
+"""
+
+TURNAROUND_SQL = """
+WITH cur AS (SELECT arg_max(s, s.received_at) AS r FROM lab_samples s GROUP BY s.sample_id),
+x AS (SELECT r.lab_name AS lab_name, date_trunc('month', r.date_of_case_detection)::DATE AS month,
+             datediff('day', r.date_of_case_detection, CAST(r.received_at AS DATE))::INTEGER AS days
+      FROM cur WHERE r.date_of_case_detection IS NOT NULL)
+SELECT lab_name, month, count(*) AS samples, quantile_cont(days, 0.5) AS median_days,
+       max(days) AS max_days, count(*) FILTER (WHERE days > 14) AS late
+FROM x GROUP BY ALL
+"""
