@@ -488,3 +488,35 @@ FROM per LEFT JOIN pop USING (location)
 DAILY_INCIDENCE_SQL = DAILY_INCIDENCE_SQL.format(unified=UNIFIED_CASES_SQL)
 HEADLINE_TABLE_SQL = HEADLINE_TABLE_SQL.format(daily=DAILY_INCIDENCE_SQL)
 LOCATION_TABLE_SQL = LOCATION_TABLE_SQL.format(unified=UNIFIED_CASES_SQL)
+
+GROUP_REPORT_SQL = """
+WITH l AS (SELECT * EXCLUDE ("group", growth) FROM ({location}) WHERE "group" = 'FDMN'),
+t AS (
+  SELECT * FROM l
+  UNION ALL
+  SELECT 'Total', sum(cases), sum(deaths), sum(cases_last_week), sum(cases_7d), sum(population),
+         CASE WHEN sum(population) <> 0 THEN sum(cases) * 10000.0 / sum(population) END FROM l
+)
+SELECT location,
+  CAST(row_number() OVER (ORDER BY location = 'Total',
+       CAST(nullif(regexp_extract(location, '[0-9]+'), '') AS INTEGER) NULLS LAST, location) AS INTEGER) AS rank,
+  cases, deaths, cases_last_week, cases_7d, population, cases_per_10k,
+  CASE WHEN location = 'Total' OR cases_per_10k IS NULL THEN NULL WHEN cases_per_10k >= 100 THEN '100+'
+       WHEN cases_per_10k >= 50 THEN '50-99' WHEN cases_per_10k >= 10 THEN '10-49' ELSE '0-9' END AS map_class
+FROM t
+"""
+
+EPI_CURVE_SQL = """
+WITH c AS (SELECT "group", detection_date AS date FROM ({unified}) WHERE detection_date IS NOT NULL),
+grid AS (SELECT g."group", unnest(generate_series((SELECT min(date) FROM c), (SELECT max(date) FROM c),
+                                                  INTERVAL 1 DAY))::DATE AS date
+         FROM (SELECT DISTINCT "group" FROM c) g),
+n AS (SELECT "group", date, count(*) AS cases FROM c GROUP BY ALL),
+d AS (SELECT grid."group", grid.date, coalesce(n.cases, 0) AS cases FROM grid LEFT JOIN n USING ("group", date))
+SELECT "group", date, cases,
+  CASE WHEN count(*) OVER (PARTITION BY "group" ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) < 7 THEN 0.0
+       ELSE avg(cases) OVER (PARTITION BY "group" ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS mean_7d
+FROM d
+"""
+GROUP_REPORT_SQL = GROUP_REPORT_SQL.format(location=LOCATION_TABLE_SQL)
+EPI_CURVE_SQL = EPI_CURVE_SQL.format(unified=UNIFIED_CASES_SQL)
