@@ -520,3 +520,19 @@ FROM d
 """
 GROUP_REPORT_SQL = GROUP_REPORT_SQL.format(location=LOCATION_TABLE_SQL)
 EPI_CURVE_SQL = EPI_CURVE_SQL.format(unified=UNIFIED_CASES_SQL)
+
+CAMP_MAP_CLASSES_SQL = """
+WITH camps AS (
+  SELECT location, population,
+         regexp_replace(lower(trim(regexp_replace(location, '\\s+', ' ', 'g'))), '^camp\\s+', '') AS key
+  FROM population WHERE location LIKE 'Camp %' OR location LIKE '% RC'
+), l AS (SELECT location AS key, cases FROM ({location}) WHERE "group" = 'FDMN'),
+j AS (SELECT camps.location, population, CASE WHEN l.cases <> 0 THEN l.cases END AS cases
+      FROM camps LEFT JOIN l USING (key)),
+r AS (SELECT *, CASE WHEN population <> 0 THEN cases * 10000.0 / population END AS rate FROM j)
+SELECT location, population, cases, rate AS cases_per_10k,
+  CASE WHEN rate IS NULL THEN NULL WHEN rate >= 100 THEN '100+' WHEN rate >= 50 THEN '50-99'
+       WHEN rate >= 10 THEN '10-49' ELSE '0-9' END AS map_class
+FROM r
+"""
+CAMP_MAP_CLASSES_SQL = CAMP_MAP_CLASSES_SQL.format(location=LOCATION_TABLE_SQL)
