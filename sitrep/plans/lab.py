@@ -533,3 +533,47 @@ SELECT lab_name, month, count(*) AS samples, quantile_cont(days, 0.5) AS median_
        max(days) AS max_days, count(*) FILTER (WHERE days > 14) AS late
 FROM x GROUP BY ALL
 """
+
+RESULT_SHARES_SQL = """
+WITH cur AS (SELECT arg_max(s, s.received_at) AS r FROM lab_samples s GROUP BY s.sample_id),
+c AS (SELECT nullif(regexp_replace(regexp_replace(lower(trim(r.camp_patients_residence)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS camp,
+             coalesce(nullif(regexp_replace(regexp_replace(lower(trim(r.laboratory_result)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), ''), '(missing)') AS result
+      FROM cur)
+SELECT camp, result, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY camp) AS share
+FROM c WHERE camp LIKE 'camp\\_%' ESCAPE '\\' GROUP BY camp, result
+"""
+
+LAST90_SQL = _CURRENT_TESTS_SQL + f"""
+, as_of AS (SELECT max(d) AS a FROM clean)
+, b AS (SELECT nationality, {_BAND_SQL} AS band, positive
+        FROM (SELECT *, {_AGE_SQL} AS a FROM tests)
+        WHERE nationality IN ('fdmn', 'host') AND d BETWEEN (SELECT a FROM as_of) - 90 AND (SELECT a FROM as_of))
+, n AS (SELECT nationality, band, count(*) AS tests, count(*) FILTER (WHERE positive) AS positives FROM b GROUP BY ALL)
+, grid AS (SELECT * FROM (VALUES ('fdmn'), ('host')) g(nationality),
+           (VALUES ('0-9'), ('10-19'), ('20-29'), ('30-39'), ('40-49'), ('50+'), ('(missing)')) x(band))
+SELECT grid.nationality, grid.band, coalesce(tests, 0) AS tests, coalesce(positives, 0) AS positives,
+       CASE WHEN coalesce(tests, 0) <> 0 THEN positives / tests END AS positivity
+FROM grid LEFT JOIN n USING (nationality, band)
+"""
+
+ISO_WEEK_CALENDAR_SQL = """
+SELECT DISTINCT date_of_case_detection AS date, CAST(isoyear(date_of_case_detection) AS INTEGER) AS iso_year,
+  CAST(week(date_of_case_detection) AS INTEGER) AS iso_week,
+  date_trunc('week', date_of_case_detection)::DATE AS week_start,
+  strftime(date_of_case_detection, '%G') || ' W' || strftime(date_of_case_detection, '%V') AS week_label,
+  CAST(isodow(date_of_case_detection) AS INTEGER) AS day_of_week
+FROM lab_samples WHERE date_of_case_detection IS NOT NULL
+"""
+
+AGE_BOX_STATS_SQL = _CURRENT_TESTS_SQL + f"""
+, a AS (SELECT date_trunc('week', d)::DATE AS week_start, {_AGE_SQL} AS age FROM tests WHERE d IS NOT NULL)
+, v AS (SELECT * FROM a WHERE age IS NOT NULL)
+, q AS (SELECT week_start, count(*) AS n, quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.5) AS median,
+               quantile_cont(age, 0.75) AS q3 FROM v GROUP BY week_start)
+, wk AS (SELECT q.*, min(age) FILTER (WHERE age >= q1 - 1.5 * (q3 - q1)) AS lower,
+                max(age) FILTER (WHERE age <= q3 + 1.5 * (q3 - q1)) AS upper
+         FROM q JOIN v USING (week_start) GROUP BY ALL)
+SELECT wk.week_start, n, q1, median, q3, lower, upper,
+       count(*) FILTER (WHERE v.age < lower OR v.age > upper) AS outliers
+FROM wk JOIN v USING (week_start) GROUP BY ALL
+"""
