@@ -40,31 +40,48 @@ def _sex_code(c) -> F.Column:
             .otherwise("other"))
 
 
+# Raw columns every test report reads.
+TEST_INPUTS = ["date_of_case_detection", "camp_patients_residence", "sample_type",
+               "laboratory_result"]
+
+
 def clean_messages(raw: DataFrame) -> DataFrame:
-    """Cleaned columns of lab messages (one output row per input row)."""
+    """Cleaned columns of lab messages (one output row per input row).  Only
+    the columns whose raw inputs are present are produced, so a report that
+    reads a few raw columns carries only those through the shuffle."""
     result = clean_token("laboratory_result")
-    return raw.select(
-        "sample_id", "date_of_case_detection", "received_at",
-        clean_token("camp_patients_residence").alias("camp"),
-        clean_token("nationality").alias("nationality"),
-        clean_token("sample_type").alias("sample_type"),
-        result.alias("result"),
-        age_years("age").alias("age"),
-        _sex_code("sex").alias("sex"),
-        "lab_name",
-        (F.col("date_of_case_detection").isNotNull()
-         & F.coalesce(result.isin(*KNOWN_RESULTS), F.lit(False))).alias("is_valid"))
-
-
-def current_messages(raw: DataFrame) -> DataFrame:
+    outputs = [
+        ("sample_id", F.col("sample_id"), ["sample_id"]),
+        ("date_of_case_detection", F.col("date_of_case_detection"), ["date_of_case_detection"]),
+        ("received_at", F.col("received_at"), ["received_at"]),
+        ("camp", clean_token("camp_patients_residence"), ["camp_patients_residence"]),
+        ("nationality", clean_token("nationality"), ["nationality"]),
+        ("sample_type", clean_token("sample_type"), ["sample_type"]),
+        ("result", result, ["laboratory_result"]),
+        ("age", age_years("age"), ["age"]),
+        ("sex", _sex_code("sex"), ["sex"]),
+        ("lab_name", F.col("lab_name"), ["lab_name"]),
+        ("is_valid", F.col("date_of_case_detection").isNotNull()
+         & F.coalesce(result.isin(*KNOWN_RESULTS), F.lit(False)),
+         ["date_of_case_detection", "laboratory_result"]),
+    ]
+    present = set(raw.columns)
+    return raw.select(*[expr.alias(name) for name, expr, inputs in outputs
+                        if all(i in present for i in inputs)])
+
+
+def current_messages(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per sample_id the raw message with the latest received_at.  Messages
-    equal in (sample_id, received_at) are copies, so any one of them will do."""
+    equal in (sample_id, received_at) are copies, so any one of them will do.
+    With ``columns`` only those raw columns are read and carried."""
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(["sample_id", "received_at", *columns]))
     return latest_per_key(raw, ["sample_id"], ["received_at"])
 
 
-def current_samples(raw: DataFrame) -> DataFrame:
-    """Current result of every sample, cleaned."""
-    return clean_messages(current_messages(raw))
+def current_samples(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current result of every sample, cleaned (only ``columns`` when given)."""
+    return clean_messages(current_messages(raw, columns))
 
 
 def tests_of(current: DataFrame, camps_only: bool = True) -> DataFrame:
@@ -78,8 +95,13 @@ def tests_of(current: DataFrame, camps_only: bool = True) -> DataFrame:
     return current.where(cond).withColumn("positive", F.col("result") == "positive")
 
 
-def _tests(spark: SparkSession, root: str, camps_only: bool = True) -> DataFrame:
-    return tests_of(current_samples(read_register(spark, root, "lab_samples")), camps_only)
+def _current(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return current_samples(read_register(spark, root, "lab_samples"), [*TEST_INPUTS, *extra])
+
+
+def _tests(spark: SparkSession, root: str, camps_only: bool = True,
+           extra: tuple[str, ...] = ()) -> DataFrame:
+    return tests_of(_current(spark, root, extra), camps_only)
 
 
 # ---------------------------------------------------------------- ingest
@@ -164,13 +186,13 @@ def testing_by_camp(current: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def lab_testing_by_camp(spark: SparkSession, root: str) -> DataFrame:
-    current = current_samples(read_register(spark, root, "lab_samples"))
-    return testing_by_camp(current, read_register(spark, root, "population"))
+    return testing_by_camp(_current(spark, root), read_register(spark, root, "population"))
 
 
 def lab_result_shares_by_camp(spark: SparkSession, root: str) -> DataFrame:
     """Share of each result per camp among current samples of camp residents."""
-    current = current_samples(read_register(spark, root, "lab_samples"))
+    current = current_samples(read_register(spark, root, "lab_samples"),
+                              ["camp_patients_residence", "laboratory_result"])
     rows = current.where(F.coalesce(F.col("camp").startswith("camp_"), F.lit(False)))
     counts = rows.groupBy("camp", F.coalesce("result", F.lit(MISSING)).alias("result")).count()
     from pyspark.sql.window import Window
@@ -198,8 +220,7 @@ def camp_day_grid(daily: DataFrame) -> DataFrame:
 
 
 def _camp_tests_daily(spark: SparkSession, root: str) -> DataFrame:
-    current = current_samples(read_register(spark, root, "lab_samples"))
-    return daily_test_counts(current, ["camp"]).where(F.col("tests") > 0)
+    return daily_test_counts(_current(spark, root), ["camp"]).where(F.col("tests") > 0)
 
 
 def lab_camp_day_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +280,7 @@ def box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def lab_age_box_stats_weekly(spark: SparkSession, root: str) -> DataFrame:
-    tests = _tests(spark, root, camps_only=False).where(
+    tests = _tests(spark, root, camps_only=False, extra=("age",)).where(
         F.col("date_of_case_detection").isNotNull() & F.col("age").isNotNull())
     ages = tests.select(week_start("date_of_case_detection").alias("week_start"), "age")
     return box_stats(ages, "week_start", "age")
@@ -282,7 +303,7 @@ def _xn(tests: DataFrame, keys) -> DataFrame:
 def positivity_weekly_interval(spark: SparkSession, root: str) -> DataFrame:
     """Weekly positivity per nationality with the proportion test; the latest
     (incomplete) week is left out."""
-    tests = _tests(spark, root, camps_only=False).where(
+    tests = _tests(spark, root, camps_only=False, extra=("nationality",)).where(
         F.col("date_of_case_detection").isNotNull())
     tests = tests.select(F.coalesce("nationality", F.lit("missing")).alias("nationality"),
                          week_start("date_of_case_detection").alias("week_start"), "positive")
@@ -293,14 +314,15 @@ def positivity_weekly_interval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def positivity_by_age_band(spark: SparkSession, root: str) -> DataFrame:
-    tests = _tests(spark, root, camps_only=False)
+    tests = _tests(spark, root, camps_only=False, extra=("age",))
     tests = tests.withColumn("band", cut_bands("age", AGE_BANDS, missing=MISSING))
     p = _prop_test(_xn(tests, ["band"]), ["band"], with_statistic=False)
     return p.select("band", "x", "n", "estimate", "lower", "upper")
 
 
 def positivity_by_sex(spark: SparkSession, root: str) -> DataFrame:
-    tests = _tests(spark, root, camps_only=False).withColumn("sex", sex_label("sex"))
+    tests = _tests(spark, root, camps_only=False, extra=("sex",)).withColumn(
+        "sex", sex_label("sex"))
     p = _prop_test(_xn(tests, ["sex"]), ["sex"])
     return p.select("sex", "x", "n", "estimate", "p_value", "lower", "upper")
 
@@ -308,7 +330,7 @@ def positivity_by_sex(spark: SparkSession, root: str) -> DataFrame:
 def positivity_last90_by_group_age(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Positivity of the last ``days`` days per nationality and age band, on
     the full grid of both nationalities and all bands."""
-    current = current_samples(read_register(spark, root, "lab_samples")).withColumn(
+    current = _current(spark, root, ("nationality", "age")).withColumn(
         "band", cut_bands("age", AGE_BANDS, missing=MISSING))
     daily = daily_test_counts(current, ["nationality", "band"], camps_only=False)
     as_of = daily.agg(F.max("date")).scalar()
@@ -327,7 +349,8 @@ def positivity_last90_by_group_age(spark: SparkSession, root: str, days: int = 9
 def lab_turnaround(spark: SparkSession, root: str, late_days: int = 14) -> DataFrame:
     """Days from case detection to arrival of the current result, per lab and
     detection month."""
-    current = current_samples(read_register(spark, root, "lab_samples")).where(
+    current = current_samples(read_register(spark, root, "lab_samples"),
+                              ["date_of_case_detection", "lab_name"]).where(
         F.col("date_of_case_detection").isNotNull())
     days = F.datediff(F.to_date("received_at"), F.col("date_of_case_detection"))
     rows = current.select("lab_name", month_start("date_of_case_detection").alias("month"),
@@ -382,7 +405,7 @@ def approx_distinct_samples_by_camp_week(spark: SparkSession, root: str,
 def approx_age_quantiles_by_camp(spark: SparkSession, root: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate age quantiles per camp (Greenwald-Khanna sketch per group)."""
-    tests = _tests(spark, root).where(F.col("age").isNotNull())
+    tests = _tests(spark, root, extra=("age",)).where(F.col("age").isNotNull())
     q = F.percentile_approx("age", [0.25, 0.5, 0.75, 0.9], accuracy)
     out = tests.groupBy("camp").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("camp", "n", *[F.col("_q")[i].cast("double").alias(name)

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from sitrep.functions import cut_bands, week_start
 from sitrep.functions.classify import DECADE_BANDS, MISSING
 from sitrep.operators import materialize
-from sitrep.plans.lab import current_samples, tests_of
+from sitrep.plans.lab import TEST_INPUTS, current_samples, tests_of
 from sitrep.sources import read_register
 
 CATEGORICAL = ["camp", "band", "sex", "nationality", "sample_type"]
@@ -87,5 +87,6 @@ def risk_scores(current: DataFrame, holdout_weeks: int = 8, level_weeks: int = 4
 
 
 def positivity_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    current = current_samples(read_register(spark, root, "lab_samples"))
+    current = current_samples(read_register(spark, root, "lab_samples"),
+                              [*TEST_INPUTS, "nationality", "age", "sex"])
     return risk_scores(current).select("sample_id", "probability")
