@@ -109,3 +109,15 @@ def valid_iso_week(year, week) -> Column:
 def month_start(d) -> Column:
     """First day of the month of d."""
     return F.trunc(as_col(d), "month")
+
+
+def days_between(start, end) -> Column:
+    """Whole days from start to end (negative when end is earlier)."""
+    return F.datediff(as_col(end), as_col(start))
+
+
+def is_stale(last, as_of, days: int = 7) -> Column:
+    """True when the last report is on or before ``as_of - days``, or there is
+    no report at all."""
+    end = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    return F.coalesce(as_col(last) <= F.date_sub(end, days), F.lit(True))

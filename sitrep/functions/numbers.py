@@ -48,3 +48,11 @@ def per(num, den, scale: float) -> Column:
     """Rate per ``scale`` (10,000, 1,000,000, ...); NULL when den is NULL or 0."""
     return F.try_divide(as_col(num).cast("double") * F.lit(float(scale)),
                         as_col(den).cast("double"))
+
+
+def rate(num, den, scale: float = 1.0, max_value: float | None = None) -> Column:
+    """num / den x ``scale`` (a share, a rate per 10,000, an occupancy);
+    NULL when den is NULL or 0, and NULL above ``max_value`` when given (an
+    occupancy over 100 % is a typing error, not a figure)."""
+    r = per(num, den, scale)
+    return r if max_value is None else F.when(r <= F.lit(float(max_value)), r)

@@ -1,18 +1,42 @@
 """DataFrame operators used by the report jobs."""
 
-from sitrep.operators.latest import latest_per_key, first_per_key, distinct_by, materialize
-from sitrep.operators.grid import day_span, explode_days, aggregate_on_grid, fill_down
-from sitrep.operators.rolling import rolling, cumulative, lag_rows, growth_ratio
+from sitrep.operators.latest import (latest_per_key, latest_rows, first_per_key, distinct_by,
+                                     materialize)
+from sitrep.operators.grid import (day_span, explode_days, aggregate_on_grid, fill_down, complete,
+                                   complete_calendar, GRID_VALUE_LIMIT)
+from sitrep.operators.rolling import (rolling, rolling_sum, rolling_mean, cumulative, lag_rows,
+                                      growth_ratio, with_growth, compound_growth, attach)
 from sitrep.operators.reshape import (longer, wider, clean_names, snake_case, flatten_structs,
-                                      unnest_parallel)
+                                      unnest_parallel, decode_name, stack)
 from sitrep.operators.aggregate import (sum0, sum_strict, add_strict, add_zero, with_total_row,
-                                        share_of, quantiles_exact)
-from sitrep.operators.joins import small_side, full_join_null_safe, BROADCAST_ROW_LIMIT
+                                        share_of, quantiles_exact, count_by, count_where, bounds,
+                                        count_levels, with_group_total, collect_labels,
+                                        top_combinations, box_stats, sum_all, headline_figures,
+                                        positivity)
+from sitrep.operators.joins import (small_side, full_join_null_safe, left_join, with_population,
+                                    flag_in, choropleth, assemble, BROADCAST_ROW_LIMIT)
+from sitrep.operators.columns import (remove_empty, select_matching, with_columns, across,
+                                      expand_struct, clean_values, tag, clean_dates,
+                                      option_flags)
+from sitrep.operators.filters import in_set, not_in_set, matches, since, vs_global, at_group_max
+from sitrep.operators.order import arrange, natural_key, natural_order, level_order, top_n
 
 __all__ = [
-    "latest_per_key", "first_per_key", "distinct_by", "materialize", "day_span", "explode_days",
-    "aggregate_on_grid", "fill_down", "rolling", "cumulative", "lag_rows", "growth_ratio",
+    "latest_per_key", "latest_rows", "first_per_key", "distinct_by", "materialize",
+    "day_span", "explode_days", "aggregate_on_grid", "fill_down", "complete",
+    "complete_calendar", "GRID_VALUE_LIMIT",
+    "rolling", "rolling_sum", "rolling_mean", "cumulative", "lag_rows", "growth_ratio",
+    "with_growth", "compound_growth", "attach",
     "longer", "wider", "clean_names", "snake_case", "flatten_structs", "unnest_parallel",
+    "decode_name", "stack",
     "sum0", "sum_strict", "add_strict", "add_zero", "with_total_row", "share_of",
-    "quantiles_exact", "small_side", "full_join_null_safe", "BROADCAST_ROW_LIMIT",
+    "quantiles_exact", "count_by", "count_where", "bounds", "count_levels", "with_group_total",
+    "collect_labels", "top_combinations", "box_stats", "sum_all", "headline_figures",
+    "positivity",
+    "small_side", "full_join_null_safe", "left_join", "with_population", "flag_in", "choropleth",
+    "assemble", "BROADCAST_ROW_LIMIT",
+    "remove_empty", "select_matching", "with_columns", "across", "expand_struct", "clean_values",
+    "tag", "clean_dates", "option_flags",
+    "in_set", "not_in_set", "matches", "since", "vs_global", "at_group_max",
+    "arrange", "natural_key", "natural_order", "level_order", "top_n",
 ]

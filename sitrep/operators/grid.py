@@ -67,3 +67,56 @@ def fill_down(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str]
     w = (Window.partitionBy(*keys).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(out or col, F.last(F.col(col), ignorenulls=True).over(w))
+
+
+# Most values one key may bring into a completed grid.  The grid is the
+# product of the key sets, so a key with more values than this is not a
+# dimension to complete over; the call fails instead of exploding.
+GRID_VALUE_LIMIT = 100_000
+
+
+def complete(df: DataFrame, keys: Sequence[str], fill: Mapping[str, object] | None = None,
+             max_values: int = GRID_VALUE_LIMIT) -> DataFrame:
+    """Every combination of the values seen of each key (NULL counts as a
+    value), with the rows of ``df`` placed on it; combinations without rows
+    get one row of NULLs.  ``fill`` replaces NULL in the listed columns, on
+    new and existing rows alike.
+
+    The first key's values stay distributed; each further key's values are
+    collected into one sorted array (size checked first) that every grid row
+    explodes, so no join of key sets is planned.
+    """
+    from sitrep.operators.joins import full_join_null_safe
+    keys = list(keys)
+    grid = df.select(keys[0]).distinct()
+    for k in keys[1:]:
+        n = df.select(k).distinct().limit(max_values + 1).count()
+        if n > max_values:
+            raise ValueError(f"{k} has more than {max_values} values; not a grid dimension")
+        values = df.agg(F.array_sort(F.collect_set(F.struct(F.col(k).alias("v"))))).scalar()
+        grid = grid.withColumn("_v", F.explode(values)).select(
+            *grid.columns, F.col("_v.v").alias(k))
+    out = full_join_null_safe(grid, df, keys).select(*df.columns)
+    for c, v in (fill or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    return out
+
+
+def complete_calendar(df: DataFrame, date_col: str, keys: Sequence[str] = (),
+                      start=None, end=None,
+                      fill: Mapping[str, object] | None = None) -> DataFrame:
+    """Every day per group of ``keys``, from the group's own first to last date,
+    or over one fixed span when ``start`` and ``end`` are given; the rows of
+    ``df`` placed on it (rows with a NULL date kept as they are).  ``fill``
+    replaces NULL in the listed columns."""
+    from sitrep.operators.joins import full_join_null_safe
+    keys = list(keys)
+    dated = df.where(F.col(date_col).isNotNull())
+    spans = dated.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
+    lo = F.col("_lo") if start is None else F.lit(start).cast("date")
+    hi = F.col("_hi") if end is None else F.lit(end).cast("date")
+    grid = explode_days(spans, date_col, lo, hi).select(*keys, date_col)
+    out = full_join_null_safe(grid, df, [*keys, date_col]).select(*df.columns)
+    for c, v in (fill or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    return out

@@ -63,3 +63,11 @@ def materialize(df: DataFrame, name: str = "aggregate") -> DataFrame:
     path = work_dir(spark, f"materialized/{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Every row at its key's greatest ``order`` value: the latest submission
+    per unit with ties kept (use ``latest_per_key`` with a tie-breaker for
+    exactly one row per key)."""
+    from sitrep.operators.filters import at_group_max
+    return at_group_max(df, keys, order)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -61,3 +61,52 @@ def growth_ratio(recent: Column, earlier: Column, threshold: float, strict: bool
     if otherwise is not None:
         out = F.coalesce(out, F.lit(otherwise))
     return out
+
+
+def rolling_sum(col: str | Column, keys: Sequence[str], order: Sequence[str], n: int) -> Column:
+    """Sum of the last ``n`` rows; NULL until ``n`` rows exist or when one of
+    them is NULL."""
+    return rolling(col, keys, order, n, how="sum")
+
+
+def rolling_mean(col: str | Column, keys: Sequence[str], order: Sequence[str], n: int,
+                 partial: float | None = None) -> Column:
+    """Mean of the last ``n`` rows; NULL (or ``partial``) until ``n`` rows
+    exist or when one of them is NULL."""
+    return rolling(col, keys, order, n, how="avg", partial=partial)
+
+
+def with_growth(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str],
+                out: str = "growth", n: int = 7, lag: int = 7, threshold: float = 5.0,
+                strict: bool = True, smooth: int | None = 7) -> DataFrame:
+    """Growth of the ``n``-row sum against the same sum ``lag`` rows back:
+    recent / earlier - 1 where both exceed (``strict``) or reach the
+    threshold, else 0; then its ``smooth``-row mean when given."""
+    recent = rolling_sum(col, keys, order, n)
+    staged = df.withColumn("_recent", recent)
+    staged = staged.withColumn("_earlier", lag_rows("_recent", keys, order, lag))
+    staged = staged.withColumn(out, growth_ratio(F.col("_recent"), F.col("_earlier"),
+                                                 threshold, strict=strict))
+    if smooth:
+        staged = staged.withColumn(out, rolling_mean(out, keys, order, smooth))
+    return staged.drop("_recent", "_earlier")
+
+
+def compound_growth(col: str | Column, keys: Sequence[str], order: Sequence[str],
+                    lag: int = 7, base: float = 10.0) -> Column:
+    """Daily compound growth over ``lag`` rows, (now / then)^(1/lag) - 1, where
+    the earlier value exceeds ``base``; else NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    earlier = lag_rows(c, keys, order, lag)
+    return F.when(earlier > base, F.pow(c / earlier, 1.0 / lag) - 1)
+
+
+def attach(df: DataFrame, name: str, agg: Column, keys: Sequence[str]) -> DataFrame:
+    """Attach a group aggregate (a total, a mean) to every row of the group.
+
+    Aggregated per group (combined map-side) and joined back with NULL keys
+    matching, rather than a window over each whole group, so a hot group is
+    never buffered in one task."""
+    from sitrep.operators.joins import left_join
+    per_group = df.groupBy(*keys).agg(agg.alias(name))
+    return left_join(df, per_group, list(keys))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sitrep.functions import (age_years, clean_token, cut_bands, iso_week, iso_year,
                               month_start, prop_test_columns, safe_ratio, per, week_start)
 from sitrep.functions.classify import DECADE_BANDS, MISSING, sex_label
-from sitrep.operators import (aggregate_on_grid, cumulative, explode_days, lag_rows,
-                              latest_per_key, materialize, rolling, small_side, sum0)
+from sitrep.operators import (aggregate_on_grid, box_stats, cumulative, explode_days,
+                              lag_rows, latest_per_key, materialize, rolling, small_side, sum0)
 from sitrep.session import work_dir
 from sitrep.sources import read_register, write_snapshot
 
@@ -251,34 +251,6 @@ def lab_compound_growth(spark: SparkSession, root: str) -> DataFrame:
         "camp", "date", "tests", "cumulative", "growth", "growth_mean_7")
 
 
-def box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Box plot statistics of ``value`` per ``key``.
-
-    The values are first counted per (key, value); quartiles, whiskers and
-    outliers are computed from those counts, so no group of rows is ever
-    gathered in one task whatever its size.
-    """
-    hist = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_w"))
-    quart = hist.groupBy(key).agg(
-        F.sum("_w").alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                     F.col("_w")).alias("_q"))
-    quart = quart.select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    whiskers = hist.join(quart, key).groupBy(key, "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col(value) >= lo_fence, F.col(value))).alias("lower"),
-        F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("upper"))
-    outliers = hist.join(whiskers.select(key, "lower", "upper"), key).groupBy(key).agg(
-        F.sum(F.when((F.col(value) < F.col("lower")) | (F.col(value) > F.col("upper")),
-                     F.col("_w")).otherwise(0)).alias("outliers"))
-    return whiskers.join(outliers, key).select(
-        key, F.col("n").cast("long"), "q1", "median", "q3",
-        F.col("lower").cast("double"), F.col("upper").cast("double"),
-        F.col("outliers").cast("long"))
-
-
 def lab_age_box_stats_weekly(spark: SparkSession, root: str) -> DataFrame:
     tests = _tests(spark, root, camps_only=False, extra=("age",)).where(
         F.col("date_of_case_detection").isNotNull() & F.col("age").isNotNull())

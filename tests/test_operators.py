@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sitrep.operators import (aggregate_on_grid, cumulative, explode_days, fill_down,
                               full_join_null_safe, latest_per_key, longer, rolling,
                               unnest_parallel, wider, with_total_row)
-from sitrep.plans.lab import box_stats
+from sitrep.operators import box_stats
 from sitrep.plans.validation import repeats
 
 
