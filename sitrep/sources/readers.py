@@ -57,3 +57,35 @@ def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+def read_sheets(spark: SparkSession, path: str, years: Sequence[int] | None = None,
+                year_col: str = "edition_year") -> DataFrame:
+    """A register snapshot written partitioned by year (one folder per yearly
+    edition, as ``write_snapshot(..., partition_by=[year_col])`` lays it out),
+    optionally only some years.  The year filter prunes whole folders before
+    any file is opened."""
+    df = spark.read.option("basePath", path).parquet(path)
+    if years is not None:
+        df = df.where(F.col(year_col).isin([int(y) for y in years]))
+    return df
+
+
+def read_boundaries(spark: SparkSession, path: str, code_col: str,
+                    recode: dict[str, str] | None = None,
+                    drop_codes: Sequence[str] = ()) -> DataFrame:
+    """Administrative boundaries from GeoJSON feature collections as a table:
+    one row per feature with its properties as columns and the geometry kept
+    as JSON text (for a map layer to draw).  ``recode`` renames area codes of
+    ``code_col``; areas whose code is in ``drop_codes`` are left out."""
+    raw = spark.read.option("multiLine", True).json(path)
+    features = raw.select(F.explode("features").alias("f"))
+    props = features.select("f.properties.*", F.to_json("f.geometry").alias("geometry"))
+    code = F.col(code_col)
+    if recode:
+        lookup = F.create_map(*[F.lit(v) for pair in recode.items() for v in pair])
+        code = F.coalesce(lookup[code], code)
+    props = props.withColumn(code_col, code)
+    if drop_codes:
+        props = props.where(~F.coalesce(F.col(code_col).isin(list(drop_codes)), F.lit(False)))
+    return props
