@@ -5,7 +5,8 @@ from sitrep.operators.latest import (latest_per_key, latest_rows, first_per_key,
 from sitrep.operators.grid import (day_span, explode_days, aggregate_on_grid, fill_down, complete,
                                    complete_calendar, GRID_VALUE_LIMIT)
 from sitrep.operators.rolling import (rolling, rolling_sum, rolling_mean, cumulative, lag_rows,
-                                      growth_ratio, with_growth, compound_growth, attach)
+                                      growth_ratio, with_growth, compound_growth, attach,
+                                      count_changes)
 from sitrep.operators.reshape import (longer, wider, clean_names, snake_case, flatten_structs,
                                       unnest_parallel, decode_name, stack)
 from sitrep.operators.aggregate import (sum0, sum_strict, add_strict, add_zero, with_total_row,
@@ -26,7 +27,7 @@ __all__ = [
     "day_span", "explode_days", "aggregate_on_grid", "fill_down", "complete",
     "complete_calendar", "GRID_VALUE_LIMIT",
     "rolling", "rolling_sum", "rolling_mean", "cumulative", "lag_rows", "growth_ratio",
-    "with_growth", "compound_growth", "attach",
+    "with_growth", "compound_growth", "attach", "count_changes",
     "longer", "wider", "clean_names", "snake_case", "flatten_structs", "unnest_parallel",
     "decode_name", "stack",
     "sum0", "sum_strict", "add_strict", "add_zero", "with_total_row", "share_of",

@@ -3,6 +3,8 @@
 All windows are ROWS frames, right-aligned, partitioned by the series key.
 They run on series already aggregated to (key, day) and completed, so each
 partition is one series of a few hundred days - small at any input size.
+Sequences over raw rows, where one key may hold a large share of the data,
+go through ``count_changes``, which splits a key's sequence across tasks.
 """
 
 from __future__ import annotations
@@ -110,3 +112,31 @@ def attach(df: DataFrame, name: str, agg: Column, keys: Sequence[str]) -> DataFr
     from sitrep.operators.joins import left_join
     per_group = df.groupBy(*keys).agg(agg.alias(name))
     return left_join(df, per_group, list(keys))
+
+
+def count_changes(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                  out: str = "changes", chunks: int | None = None) -> DataFrame:
+    """Per key: how many rows differ in ``value`` from the row before them in
+    ``order`` (NULL equals NULL; NULL against a value is a change).  Rows must
+    be distinct in (keys, order).
+
+    A key may hold a large share of all rows, so its sequence is not handed
+    to one task.  The rows are range-partitioned by (keys, order) into
+    ``chunks`` contiguous pieces (a hot key spans many of them), changes are
+    counted inside each piece, and the changes at the edges between a key's
+    consecutive pieces are added from one summary row per piece.
+    """
+    keys = list(keys)
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (df.select(*keys, order, value)
+              .repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
+              .withColumn("_piece", F.spark_partition_id()))
+    w = Window.partitionBy(*keys, "_piece").orderBy(order)
+    changed = (F.row_number().over(w) > 1) & ~F.lag(value).over(w).eqNullSafe(F.col(value))
+    per_piece = pieces.withColumn("_chg", changed.cast("long")).groupBy(*keys, "_piece").agg(
+        F.sum("_chg").alias("_inside"), F.min(order).alias("_start"),
+        F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last"))
+    wp = Window.partitionBy(*keys).orderBy("_start")
+    edge = (F.row_number().over(wp) > 1) & ~F.lag("_last").over(wp).eqNullSafe(F.col("_first"))
+    return per_piece.withColumn("_edge", edge.cast("long")).groupBy(*keys).agg(
+        (F.sum("_inside") + F.sum("_edge")).alias(out))
