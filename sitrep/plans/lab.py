@@ -45,10 +45,11 @@ TEST_INPUTS = ["date_of_case_detection", "camp_patients_residence", "sample_type
                "laboratory_result"]
 
 
-def clean_messages(raw: DataFrame) -> DataFrame:
+def clean_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned columns of lab messages (one output row per input row).  Only
     the columns whose raw inputs are present are produced, so a report that
-    reads a few raw columns carries only those through the shuffle."""
+    reads a few raw columns carries only those through the shuffle.  ``keep``
+    columns are passed through unchanged."""
     result = clean_token("laboratory_result")
     outputs = [
         ("sample_id", F.col("sample_id"), ["sample_id"]),
@@ -67,7 +68,7 @@ def clean_messages(raw: DataFrame) -> DataFrame:
     ]
     present = set(raw.columns)
     return raw.select(*[expr.alias(name) for name, expr, inputs in outputs
-                        if all(i in present for i in inputs)])
+                        if all(i in present for i in inputs)], *keep)
 
 
 def current_messages(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -227,6 +228,53 @@ def lab_camp_day_grid(spark: SparkSession, root: str) -> DataFrame:
     return camp_day_grid(_camp_tests_daily(spark, root))
 
 
+def counted_contributions(clean: DataFrame, sign: int, day: str | None = None) -> DataFrame:
+    """What each cleaned current result adds to the daily test table of camp
+    residents: ``sign`` tests and, when positive, ``sign`` positives on its
+    camp and detection date.  Results that are no test add nothing.  ``day``
+    is carried along (the day the change happens)."""
+    tests = tests_of(clean, camps_only=True).where(F.col("date_of_case_detection").isNotNull())
+    return tests.select(*([F.col(day).alias("arrival_date")] if day else []), "camp",
+                        F.col("date_of_case_detection").alias("date"),
+                        F.lit(sign).cast("long").alias("tests"),
+                        F.when(F.col("positive"), F.lit(sign)).otherwise(F.lit(0)).cast("long")
+                        .alias("positives"))
+
+
+def result_changes_by_arrival(raw: DataFrame) -> DataFrame:
+    """Changes of daily tests and positives per camp caused by the messages
+    arriving on each day.
+
+    A sample's state at the end of an arrival day is its latest message up to
+    then.  Each day-end state adds +1 on its arrival day and -1 on the next
+    day a message for the same sample arrives, when it is superseded.  Summed
+    over all arrival days the changes give the daily table of current
+    results, so the table audits any incrementally kept positivity figures.
+
+    Messages are first merged per (sample, arrival day) map-side, so the
+    ordered sequence of one sample is at most one row per arrival day.
+    """
+    msgs = raw.select("sample_id", "received_at", *TEST_INPUTS).withColumn(
+        "_arrival", F.to_date("received_at"))
+    day_end = latest_per_key(msgs, ["sample_id", "_arrival"], ["received_at"])
+    from pyspark.sql.window import Window
+    nxt = F.lead("_arrival").over(Window.partitionBy("sample_id").orderBy("_arrival"))
+    states = clean_messages(day_end.withColumn("_superseded", nxt),
+                            keep=("_arrival", "_superseded"))
+    entering = counted_contributions(states, 1, day="_arrival")
+    leaving = counted_contributions(states.where(F.col("_superseded").isNotNull()), -1,
+                                 day="_superseded")
+    return entering.unionByName(leaving).groupBy("arrival_date", "camp", "date").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("tests").alias("tests"),
+        F.sum("positives").alias("positives"))
+
+
+def lab_result_delta_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, camp and detection date: samples whose counted result
+    entered or left, and the net change of tests and positives."""
+    return result_changes_by_arrival(read_register(spark, root, "lab_samples"))
+
+
 def compound_growth(daily: DataFrame, lag: int = 7, base: float = 10.0) -> DataFrame:
     """Per camp and day (its own first to last date, missing days 0): tests,
     cumulative tests, daily compound growth of the cumulative over ``lag``

@@ -49,15 +49,6 @@ def _source(spark, folder, name, file_glob, max_files):
 LAB_KEYS, LAB_ORDER = ["sample_id"], ["received_at"]
 
 
-def _contributions(current_clean: DataFrame, sign: int) -> DataFrame:
-    tests = lab.tests_of(current_clean, camps_only=True).where(
-        F.col("date_of_case_detection").isNotNull())
-    return tests.select("camp", F.col("date_of_case_detection").alias("date"),
-                        F.lit(sign).alias("tests"),
-                        F.when(F.col("positive"), F.lit(sign)).otherwise(F.lit(0))
-                        .alias("positives"))
-
-
 def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                file_glob: str | None = None, max_files_per_trigger: int | None = None,
                available_now: bool = True):
@@ -87,8 +78,8 @@ def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
         before = read_latest(spark, paths.target, LAB_KEYS, LAB_ORDER, schema=None,
                              before_batch=batch_id)
         replaced = before.join(changed.select(*LAB_KEYS), LAB_KEYS, "left_semi")
-        deltas = _contributions(clean_new, 1).unionByName(
-            _contributions(lab.clean_messages(replaced), -1))
+        deltas = lab.counted_contributions(clean_new, 1).unionByName(
+            lab.counted_contributions(lab.clean_messages(replaced), -1))
         per_day = deltas.groupBy("camp", "date").agg(F.sum("tests").alias("tests"),
                                                      F.sum("positives").alias("positives"))
         per_day.write.mode("overwrite").parquet(
