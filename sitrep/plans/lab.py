@@ -620,3 +620,30 @@ SELECT wk.week_start, n, q1, median, q3, lower, upper,
        count(*) FILTER (WHERE v.age < lower OR v.age > upper) AS outliers
 FROM wk JOIN v USING (week_start) GROUP BY ALL
 """
+
+DELTA_AUDIT_SQL = """
+WITH days AS (
+  SELECT arg_max(s, s.received_at) AS r, s.sample_id AS sid, CAST(s.received_at AS DATE) AS arrival
+  FROM lab_samples s GROUP BY s.sample_id, CAST(s.received_at AS DATE)
+), seq AS (
+  SELECT sid, arrival, lead(arrival) OVER (PARTITION BY sid ORDER BY arrival) AS superseded,
+    r.date_of_case_detection AS d,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.camp_patients_residence)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS camp,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.sample_type)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS sample_type,
+    nullif(regexp_replace(regexp_replace(lower(trim(r.laboratory_result)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS result
+  FROM days
+), counted AS (
+  SELECT *, result = 'positive' AS positive FROM seq
+  WHERE result IN ('positive', 'negative')
+    AND NOT coalesce(sample_type IN ('follow_up', 'humanitarian_worker'), false)
+    AND camp LIKE 'camp\\_%' ESCAPE '\\' AND d IS NOT NULL
+), moves AS (
+  SELECT arrival AS arrival_date, camp, d AS date, 1 AS t, CASE WHEN positive THEN 1 ELSE 0 END AS p
+  FROM counted
+  UNION ALL
+  SELECT superseded, camp, d, -1, CASE WHEN positive THEN -1 ELSE 0 END
+  FROM counted WHERE superseded IS NOT NULL
+)
+SELECT arrival_date, camp, date, count(*) AS samples, sum(t) AS tests, sum(p) AS positives
+FROM moves GROUP BY arrival_date, camp, date
+"""
