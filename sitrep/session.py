@@ -54,14 +54,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set - a local session in a test or a laptop run - a fresh
-    folder is made and registered, so later calls agree.
+    when neither is set in a local session - a test or a laptop run - a fresh
+    folder is made and registered, so later calls agree; a cluster session
+    without one is refused, as a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name a "
+                               "folder every executor shares")
         root = tempfile.mkdtemp(prefix="sitrep-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
