@@ -536,3 +536,19 @@ SELECT location, population, cases, rate AS cases_per_10k,
 FROM r
 """
 CAMP_MAP_CLASSES_SQL = CAMP_MAP_CLASSES_SQL.format(location=LOCATION_TABLE_SQL)
+
+WEEKLY_TESTS_TABLE_SQL = f"""
+WITH w AS ({WEEKLY_TESTS_CASES_SQL}), wide AS (
+  SELECT week_start, week_label,
+    coalesce(sum(tests) FILTER (WHERE "group" = 'FDMN'), 0)::DOUBLE AS tests_fdmn,
+    coalesce(sum(tests) FILTER (WHERE "group" = 'Host'), 0)::DOUBLE AS tests_host,
+    coalesce(sum(positives) FILTER (WHERE "group" = 'FDMN'), 0)::DOUBLE AS positive_fdmn,
+    coalesce(sum(positives) FILTER (WHERE "group" = 'Host'), 0)::DOUBLE AS positive_host
+  FROM w GROUP BY week_start, week_label
+)
+SELECT week_start, week_label, tests_fdmn, tests_host, tests_fdmn + tests_host AS tests_total,
+  positive_fdmn, positive_host, positive_fdmn + positive_host AS positive_total,
+  CASE WHEN tests_fdmn + tests_host <> 0
+       THEN (positive_fdmn + positive_host) / (tests_fdmn + tests_host) END AS positivity_total
+FROM wide
+"""

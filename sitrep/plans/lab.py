@@ -647,3 +647,35 @@ WITH days AS (
 SELECT arrival_date, camp, date, count(*) AS samples, sum(t) AS tests, sum(p) AS positives
 FROM moves GROUP BY arrival_date, camp, date
 """
+
+_TOKEN_SQL = "nullif(regexp_replace(regexp_replace(lower(trim({c})), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '')"
+
+INGEST_SQL = f"""
+WITH cur AS (
+  SELECT arg_max(s, s.received_at) AS r FROM lab_samples s GROUP BY s.sample_id
+), c AS (
+  SELECT r.sample_id AS sample_id, r.date_of_case_detection AS date_of_case_detection,
+    r.received_at AS received_at,
+    {_TOKEN_SQL.format(c="r.camp_patients_residence")} AS camp,
+    {_TOKEN_SQL.format(c="r.nationality")} AS nationality,
+    {_TOKEN_SQL.format(c="r.sample_type")} AS sample_type,
+    {_TOKEN_SQL.format(c="r.laboratory_result")} AS result,
+    r.age AS age, r.sex AS sex, r.lab_name AS lab_name
+  FROM cur
+)
+SELECT sample_id, date_of_case_detection, received_at, camp, nationality, sample_type, result,
+  {_AGE_SQL} AS age,
+  CASE WHEN sex IS NULL THEN NULL WHEN lower(trim(sex)) IN ('m', 'male') THEN 'm'
+       WHEN lower(trim(sex)) IN ('f', 'female') THEN 'f' ELSE 'other' END AS sex,
+  lab_name,
+  date_of_case_detection IS NOT NULL
+    AND coalesce(result IN ('positive', 'negative', 'n_a', 'not_done'), false) AS is_valid
+FROM c
+"""
+
+DAILY_POSITIVITY_SQL = _CURRENT_TESTS_SQL + """
+, rows AS (SELECT camp, d AS date, positive FROM tests WHERE camp LIKE 'camp\\_%' ESCAPE '\\' AND d IS NOT NULL)
+SELECT camp, date, count(*) AS tests, count(*) FILTER (WHERE positive) AS positives,
+       count(*) FILTER (WHERE positive) / count(*) AS positivity
+FROM rows GROUP BY camp, date
+"""

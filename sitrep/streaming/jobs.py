@@ -182,3 +182,18 @@ def case_documents_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths(work_dir(spark, "case_documents_stream"))
     run_to_end(documents_stream(spark, root, paths, file_glob="case_documents.parquet"))
     return documents_current(spark, paths)
+
+
+# ------------------------------------------------------------------ SQL statements
+# What each stream's table holds once all landed input is processed, in plain
+# SQL over the registers (DuckDB dialect): the same as the batch reports.
+
+LAB_STREAM_MERGE_SQL = lab.INGEST_SQL
+LAB_STREAM_DAILY_SQL = lab.DAILY_POSITIVITY_SQL
+FACILITY_STREAM_LATEST_SQL = facilities.LATEST_STATE_SQL
+DOCUMENTS_STREAM_SQL = documents.LIVE_DOCUMENTS_CTE + """
+SELECT id, visual_id, updated_at,
+  CAST(TRY_CAST(date_of_reporting AS TIMESTAMPTZ) AS DATE) AS reporting_date,
+  outcome_id, classification
+FROM live
+"""
