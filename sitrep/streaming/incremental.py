@@ -1,21 +1,30 @@
 """Incremental refresh of the daily incidence table.
 
 The case linelist lands in batches.  Instead of recomputing the whole table,
-each batch rewrites only the date partitions it touches: the dates of its new
-cases, plus the dates by which the overall span grows (every group gets rows
-there).  Cases already seen in an earlier batch are ignored, and a batch run
-again rewrites the same partitions with the same values, so reruns are
+each batch rewrites only the months it touches: the months of its new cases,
+plus the months by which the overall span grows (every group gets rows on
+every date).  Cases already seen in an earlier batch are ignored, and a batch
+run again rewrites the same months with the same values, so reruns are
 harmless.  After any sequence of batches the table equals a full recompute.
 
+A refresh reads the batch, the case ids seen before (one column), the earlier
+cases of the touched months only (partition pruning), the two reference sheets
+and the daily table itself (groups x days).  Only a batch that brings a new
+group rewrites every month.  A month is the unit of rewrite: a daily unit
+would commit hundreds of tiny partitions per batch.
+
 Layout under the store folder:
 
-* ``cases/batch_id=<id>`` - the new cases of each batch (case id, group,
-  detection date, death flag);
-* ``daily/date=<d>``      - the incidence rows of each date, one per group.
+* ``cases/batch_id=<id>/month=<m>`` - the new cases of each batch by month
+  of detection (case id, group, detection date, death flag);
+* ``daily/month=<m>``               - the incidence rows of each date of the
+  month, one per group.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +33,10 @@ from sitrep.plans.incidence import daily_rows
 from sitrep.plans.linelist import unify
 
 CASE_COLUMNS = ["case_id", "group", "detection_date", "is_death"]
-DAILY_SCHEMA = "group string, tests double, cases double, deaths_by_detection double, date date"
-CASES_SCHEMA = "case_id bigint, group string, detection_date date, is_death boolean, batch_id string"
+DAILY_SCHEMA = ("group string, date date, tests double, cases double, "
+                "deaths_by_detection double, month date")
+CASES_SCHEMA = ("case_id bigint, group string, detection_date date, is_death boolean, "
+                "batch_id string, month date")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,55 +55,90 @@ def _seen_cases(spark: SparkSession, store: str, batch_id: str) -> DataFrame | N
     path = f"{store}/cases"
     if not _exists(spark, path):
         return None
-    seen = spark.read.schema(CASES_SCHEMA).parquet(path)
-    return seen.where(F.col("batch_id") != batch_id).select(*CASE_COLUMNS)
+    seen = spark.read.schema(CASES_SCHEMA).option("basePath", path).parquet(path)
+    return seen.where(F.col("batch_id") != batch_id).select(*CASE_COLUMNS, "month")
+
+
+def _months_between(lo: dt.date, hi: dt.date) -> set[dt.date]:
+    """First days of the months from lo's to hi's, both included."""
+    out, m = set(), lo.replace(day=1)
+    while m <= hi:
+        out.add(m)
+        m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return out
+
+
+def _span_and_groups(rows: DataFrame):
+    return rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
+                    F.array_sort(F.collect_set("group")).alias("groups")).first()
 
 
 def refresh_daily_incidence(spark: SparkSession, batch: DataFrame, batch_id: str,
                             tests_sheet: DataFrame, national: DataFrame, store: str) -> int:
     """Apply one landed batch of raw linelist rows; returns the number of
-    date partitions rewritten."""
+    months rewritten."""
     batch_cases = unify([batch]).select(*CASE_COLUMNS)
     seen = _seen_cases(spark, store, batch_id)
     new = batch_cases if seen is None else batch_cases.join(
         seen.select("case_id"), "case_id", "left_anti")
+    new = new.withColumn("month", F.trunc("detection_date", "month"))
     new = new.persist()
-    all_cases = new if seen is None else seen.unionByName(new)
-    rows = daily_rows(all_cases, tests_sheet, national)
 
-    # Span and groups now and before: a handful of scalars driving which
-    # partitions to rewrite.
-    now = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
-                   F.array_sort(F.collect_set("group")).alias("groups")).first()
+    # Span and groups before and after this batch, from the daily table
+    # (groups x days) and the rows this batch and the sheets bring.
+    fresh = daily_rows(new, tests_sheet, national).select("group", "date")
     table_exists = _exists(spark, f"{store}/daily")
     before = None
     if table_exists:
-        before = read_daily_incidence(spark, store).agg(
-            F.min("date").alias("lo"), F.max("date").alias("hi"),
-            F.array_sort(F.collect_set("group")).alias("groups")).first()
-    span = day_span(F.lit(now["lo"]), F.lit(now["hi"]))
-    all_days = spark.range(1).select(F.explode(span).alias("date"))
-    if before is None or list(before["groups"]) != list(now["groups"]):
-        affected = all_days
+        stored = read_daily_incidence(spark, store).select("group", "date")
+        before = _span_and_groups(stored)
+        now = _span_and_groups(stored.unionByName(fresh))
+    else:
+        now = _span_and_groups(fresh)
+    if now["lo"] is None:
+        new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+            f"{store}/cases/batch_id={batch_id}")
+        new.unpersist()
+        return 0
+
+    full = before is None or before["lo"] is None or list(before["groups"]) != list(now["groups"])
+    span = spark.range(1).select(
+        F.explode(day_span(F.lit(now["lo"]), F.lit(now["hi"]))).alias("date"))
+    if full:
+        affected = span
+        earlier = seen
+        n_months = None
     else:
-        grown = all_days.where((F.col("date") < F.lit(before["lo"]))
-                               | (F.col("date") > F.lit(before["hi"])))
-        touched = new.where(F.col("detection_date").isNotNull()).select(
-            F.col("detection_date").alias("date")).distinct()
-        affected = grown.unionByName(touched).distinct()
-    affected = affected.persist()
+        # The months a batch touches are bounded by the calendar, not by the
+        # number of rows: a few dozen values at most.
+        touched = {r.month for r in new.where(F.col("month").isNotNull())
+                   .select("month").distinct().collect()}
+        if now["lo"] < before["lo"]:
+            touched |= _months_between(now["lo"], before["lo"] - dt.timedelta(days=1))
+        if now["hi"] > before["hi"]:
+            touched |= _months_between(before["hi"] + dt.timedelta(days=1), now["hi"])
+        months = sorted(touched)
+        n_months = len(months)
+        affected = span.where(F.trunc("date", "month").isin(months))
+        earlier = None if seen is None else seen.where(F.col("month").isin(months))
+    cases = new if earlier is None else earlier.unionByName(new)
+    rows = daily_rows(cases, tests_sheet, national)
     grid = affected.select("date", F.explode(F.array(*[F.lit(g) for g in now["groups"]]))
                            .alias("group"))
     touched_rows = rows.join(affected, "date", "left_semi")
     out = aggregate_on_grid(touched_rows, grid, ["group", "date"],
                             sums={"tests": F.col("tests"), "cases": F.col("cases"),
                                   "deaths_by_detection": F.col("deaths_by_detection")})
-    n_dates = affected.count()
-    if n_dates:
-        (out.select("group", "tests", "cases", "deaths_by_detection", "date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{store}/daily"))
-    new.write.mode("overwrite").parquet(f"{store}/cases/batch_id={batch_id}")
+    if n_months != 0:
+        # One file per month partition: rows are clustered by month first.
+        (out.select("group", "date", "tests", "cases", "deaths_by_detection",
+                    F.trunc("date", "month").alias("month"))
+         .repartition("month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(f"{store}/daily"))
+    if n_months is None:
+        n_months = affected.select(F.trunc("date", "month")).distinct().count()
+    new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+        f"{store}/cases/batch_id={batch_id}")
     new.unpersist()
-    affected.unpersist()
-    return n_dates
+    return n_months
