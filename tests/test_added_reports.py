@@ -75,3 +75,18 @@ def test_weekly_occupancy_is_a_ratio_of_sums(spark, data_dir, sf):
         assert (r.facilities, r.facility_days) == (len(uids), days)
         assert r.bed_days == pytest.approx(beds) and r.patient_days == pytest.approx(admitted)
         assert r.occupancy == (pytest.approx(admitted / beds) if beds else None)
+
+
+def test_bed_override_replaces_carried_beds(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    listed = read_register(spark, root, "facilities")
+    raw = read_register(spark, root, "facility_returns")
+    plain = facilities.occupancy(listed, raw)
+    uid = plain.where(F.col("admitted").isNotNull()).select("uid").first().uid
+    fixed = facilities.occupancy(listed, raw, beds_override={uid: 41})
+    got = fixed.where(F.col("uid") == uid).select("beds", "admitted", "occupancy").collect()
+    assert got and all(r.beds == 41.0 for r in got)
+    assert all(r.occupancy == (r.admitted / 41.0 if r.admitted is not None else None)
+               for r in got)
+    others = fixed.where(F.col("uid") != uid).exceptAll(plain.where(F.col("uid") != uid))
+    assert others.count() == 0
