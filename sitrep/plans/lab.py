@@ -488,9 +488,9 @@ POSITIVITY_BY_SEX_SQL = _CURRENT_TESTS_SQL + """
   SELECT *, sqrt(statistic / 2) AS q, 1.0 / (1.0 + 0.5 * sqrt(statistic / 2)) AS tt FROM s
 )
 SELECT sex, x, n, est AS estimate,
-  tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
+  least(1.0, tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
     tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398 + tt * (1.48851587 +
-    tt * (-0.82215223 + tt * 0.17087277))))))))) AS p_value,
+    tt * (-0.82215223 + tt * 0.17087277)))))))))) AS p_value,
   CASE WHEN pl <= 0 THEN 0 ELSE (pl + h - z * sqrt(pl * (1 - pl) / n + h / (2 * n))) / (1 + 2 * h) END AS lower,
   CASE WHEN pu >= 1 THEN 1 ELSE (pu + h + z * sqrt(pu * (1 - pu) / n + h / (2 * n))) / (1 + 2 * h) END AS upper
 FROM e
@@ -522,9 +522,9 @@ _PROP_TEST_SQL = """
 , e AS (SELECT *, sqrt(statistic / 2) AS q, 1.0 / (1.0 + 0.5 * sqrt(statistic / 2)) AS tt FROM s)
 , pt AS (
   SELECT *, est AS estimate,
-    tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
+    least(1.0, tt * exp(-q * q - 1.26551223 + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 +
       tt * (-0.18628806 + tt * (0.27886807 + tt * (-1.13520398 + tt * (1.48851587 +
-      tt * (-0.82215223 + tt * 0.17087277))))))))) AS p_value,
+      tt * (-0.82215223 + tt * 0.17087277)))))))))) AS p_value,
     CASE WHEN pl <= 0 THEN 0 ELSE (pl + h - z * sqrt(pl * (1 - pl) / n + h / (2 * n))) / (1 + 2 * h) END AS lower,
     CASE WHEN pu >= 1 THEN 1 ELSE (pu + h + z * sqrt(pu * (1 - pu) / n + h / (2 * n))) / (1 + 2 * h) END AS upper
   FROM e)
