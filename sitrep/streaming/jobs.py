@@ -75,8 +75,13 @@ def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                                          F.lit("unknown laboratory_result"))))
         invalid.write.mode("overwrite").parquet(
             f"{paths.table('quarantine')}/{BATCH_COLUMN}={batch_id}")
+        # The replaced results are looked up among the earlier batches only
+        # within this batch's range of sample ids: two scalars that let the
+        # scan skip the files of other ranges.
+        span = changed.agg(F.min("sample_id").alias("lo"), F.max("sample_id").alias("hi")).first()
+        in_span = F.col("sample_id").between(span["lo"], span["hi"])
         before = read_latest(spark, paths.target, LAB_KEYS, LAB_ORDER, schema=None,
-                             before_batch=batch_id)
+                             before_batch=batch_id, key_filter=in_span)
         replaced = before.join(changed.select(*LAB_KEYS), LAB_KEYS, "left_semi")
         deltas = lab.counted_contributions(clean_new, 1).unionByName(
             lab.counted_contributions(lab.clean_messages(replaced), -1))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -49,10 +49,17 @@ def start_upsert(source: DataFrame, keys: Sequence[str], order: Sequence[str], t
                  F.struct(*[F.col(c) for c in order])).alias("_latest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
-        changed.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        # Several actions read the changed rows; keep them instead of
+        # recomputing the micro-batch for each.
+        changed = batch.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload]).persist()
+        # Files cover disjoint, sorted key ranges, so a later lookup of a few
+        # keys skips files and row groups by their key statistics.
+        (changed.repartitionByRange(*[F.col(k) for k in keys])
+         .sortWithinPartitions(*keys)
+         .write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}"))
         if on_batch is not None:
             on_batch(changed, batch_id)
+        changed.unpersist()
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -74,15 +81,21 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def read_latest(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str],
                 schema: StructType | None = None,
-                before_batch: int | None = None) -> DataFrame:
+                before_batch: int | None = None,
+                key_filter: Column | None = None) -> DataFrame:
     """The current table: latest row per key over all batch folders (only
-    those before ``before_batch`` when given)."""
+    those before ``before_batch`` when given).  ``key_filter`` is a condition
+    on the keys only (whole keys pass or fail), applied before the latest
+    row is picked, so it reaches the file scan and skips files by their key
+    statistics."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     rows = reader.parquet(target)
     if before_batch is not None:
         rows = rows.where(F.col(BATCH_COLUMN) < before_batch)
+    if key_filter is not None:
+        rows = rows.where(key_filter)
     latest = latest_per_key(rows, keys, [*order, BATCH_COLUMN])
     return latest.drop(BATCH_COLUMN)
 
