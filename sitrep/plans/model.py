@@ -72,13 +72,15 @@ def risk_scores(current: DataFrame, holdout_weeks: int = 8, level_weeks: int = 4
     last_week = tests.agg(F.max("week_start")).scalar()
     cutoff = F.date_sub(last_week, 7 * (holdout_weeks - 1))
     data = tests.join(weekly_level(tests, cutoff, level_weeks), "week_start")
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
+    # One indexer over all categorical columns: their levels are counted in
+    # a single pass over the data.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["level"],
                                 outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler,
+    model = Pipeline(stages=[indexer, encoder, assembler,
                              LogisticRegression(maxIter=50, regParam=0.001)])
     fitted = model.fit(data.where(F.col("week_start") < cutoff))
     scored = fitted.transform(data.where(F.col("week_start") >= cutoff))
