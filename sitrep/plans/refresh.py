@@ -1,9 +1,10 @@
 """One scheduled refresh of every cleaned register and report table.
 
 All tables of a run are written below a run folder first; only when every
-table is written is the run published, by replacing the small ``published``
-manifest that readers follow.  Readers therefore see either the previous run
-or the new one, never a mix.
+table is written is the run published, by adding its small manifest under
+``published/run_id=<id>``.  Readers follow the manifest published last, so
+they see either the previous run or the new one, never a mix, and there is
+always a manifest to read: nothing is deleted or replaced in place.
 """
 
 from __future__ import annotations
@@ -52,16 +53,24 @@ def refresh_all(spark: SparkSession, root: str, out_dir: str,
         job(spark, root).write.mode("overwrite").parquet(path)
         entries.append((name, path, spark.read.parquet(path).count()))
     manifest = spark.createDataFrame(entries, "table_name string, path string, rows bigint")
-    manifest = manifest.withColumn("run_id", F.lit(run_id)).withColumn(
-        "published_at", F.current_timestamp())
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/published")
-    return spark.read.parquet(f"{out_dir}/published")
+    manifest = manifest.withColumn("published_at", F.current_timestamp())
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_dir}/published/run_id={run_id}")
+    return _manifests(spark, out_dir).where(F.col("run_id") == run_id)
+
+
+def _manifests(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(
+        "table_name string, path string, rows bigint, published_at timestamp, run_id string"
+    ).parquet(f"{out_dir}/published")
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table of the latest published run."""
-    row = (spark.read.parquet(f"{out_dir}/published")
-           .where(F.col("table_name") == name).select("path").first())
+    """A table of the run published last."""
+    manifests = _manifests(spark, out_dir)
+    last = manifests.agg(F.max_by("run_id", "published_at")).scalar()
+    row = manifests.where((F.col("run_id") == last) & (F.col("table_name") == name)) \
+        .select("path").first()
     return spark.read.parquet(row["path"])
 
 

@@ -90,3 +90,21 @@ def test_bed_override_replaces_carried_beds(spark, data_dir):
                for r in got)
     others = fixed.where(F.col("uid") != uid).exceptAll(plain.where(F.col("uid") != uid))
     assert others.count() == 0
+
+
+def test_refresh_publishes_whole_runs(spark, data_dir, tmp_path):
+    from sitrep.plans import incidence, quarantine
+    from sitrep.plans.refresh import read_published, refresh_all
+    root = f"{data_dir}/sf0.001"
+    tables = {"quarantine_totals": quarantine.quarantine_totals,
+              "weekly_tests_cases": incidence.weekly_tests_cases}
+    out = str(tmp_path / "dashboard")
+    first = {r.table_name: r for r in refresh_all(spark, root, out, tables).collect()}
+    second = {r.table_name: r for r in refresh_all(spark, root, out, tables).collect()}
+    assert set(first) == set(second) == set(tables)
+    assert len({r.run_id for r in first.values()} | {r.run_id for r in second.values()}) == 2
+    for name, job in tables.items():
+        published = read_published(spark, out, name)
+        assert published.count() == second[name].rows == first[name].rows
+        assert second[name].path in published.inputFiles()[0]
+        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, job(spark, root).collect()))
