@@ -114,11 +114,17 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
     * ``quarantine`` - current rows that fail validation, with the reason;
     * ``counts``     - one row: rows read, repeated copies, superseded
       messages and quarantined samples.
+
+    The current table is written first and read back for the quarantine and
+    the counts, so the written table, not a cache of it, cuts the lineage.
+    Rows read and distinct messages come from one aggregation of the raw
+    messages by (sample_id, received_at), combined map-side.
     """
-    current = current_samples(raw).persist()
+    spark = raw.sparkSession
     paths = {"current": f"{out_dir}/current", "quarantine": f"{out_dir}/quarantine",
              "counts": f"{out_dir}/counts"}
-    write_snapshot(current, paths["current"])
+    write_snapshot(current_samples(raw), paths["current"])
+    current = spark.read.parquet(paths["current"])
     reason = F.concat_ws("; ",
                          F.when(F.col("date_of_case_detection").isNull(),
                                 F.lit("missing date_of_case_detection")),
@@ -126,18 +132,17 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
                                 F.lit("unknown laboratory_result")))
     write_snapshot(current.where(~F.col("is_valid")).withColumn("reason", reason),
                    paths["quarantine"])
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_distinct("sample_id", "received_at").alias("messages"),
-        F.count_distinct("sample_id").alias("samples"))
-    quarantined = current.agg(F.count_if(~F.col("is_valid")).alias("quarantined"))
-    counts = counts.withColumn("quarantined", quarantined.scalar())
-    counts = counts.select(
-        "rows_read", (F.col("rows_read") - F.col("messages")).alias("repeated"),
-        (F.col("messages") - F.col("samples")).alias("superseded"),
-        "quarantined")
+    messages = raw.groupBy("sample_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
+    read = messages.agg(F.sum("_copies").alias("rows_read"),
+                        F.count(F.lit(1)).alias("messages"))
+    kept = current.agg(F.count(F.lit(1)).alias("samples"),
+                       F.count_if(~F.col("is_valid")).alias("quarantined"))
+    counts = read.select(
+        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
+        (F.coalesce("rows_read", F.lit(0)) - F.col("messages")).cast("long").alias("repeated"),
+        (F.col("messages") - kept.select("samples").scalar()).cast("long").alias("superseded"),
+        kept.select("quarantined").scalar().cast("long").alias("quarantined"))
     write_snapshot(counts, paths["counts"])
-    current.unpersist()
     return paths
 
 

@@ -108,3 +108,24 @@ def test_refresh_publishes_whole_runs(spark, data_dir, tmp_path):
         assert published.count() == second[name].rows == first[name].rows
         assert second[name].path in published.inputFiles()[0]
         assert sorted(map(tuple, published.collect())) == sorted(map(tuple, job(spark, root).collect()))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_ingest_counts_and_quarantine(spark, data_dir, sf, tmp_path):
+    import pandas as pd
+    root = f"{data_dir}/{sf}"
+    paths = lab.ingest(read_register(spark, root, "lab_samples"), str(tmp_path / "ingest"))
+    raw = pd.read_parquet(f"{root}/lab_samples.parquet")
+    messages = len(raw[["sample_id", "received_at"]].drop_duplicates())
+    samples = raw["sample_id"].nunique()
+    current = spark.read.parquet(paths["current"])
+    invalid = current.where(~F.col("is_valid"))
+    counts = spark.read.parquet(paths["counts"]).first()
+    assert (counts.rows_read, counts.repeated, counts.superseded) == (
+        len(raw), len(raw) - messages, messages - samples)
+    assert counts.quarantined == invalid.count() == \
+        spark.read.parquet(paths["quarantine"]).count()
+    assert current.count() == samples
+    reasons = {r.reason for r in spark.read.parquet(paths["quarantine"]).select("reason")
+               .distinct().collect()}
+    assert reasons and all(r for r in reasons)
