@@ -140,10 +140,14 @@ def box_stats(values: DataFrame, keys: Sequence[str] | str, value: str) -> DataF
 
     The values are first counted per (group, value); quartiles, whiskers and
     outliers are computed from those counts, so no group of rows is ever
-    gathered in one task whatever its size.
+    gathered in one task whatever its size.  The counts feed three branches,
+    so they are written once to the checkpoint folder: the input is read and
+    aggregated once, not once per branch.
     """
+    from sitrep.operators.latest import materialize
     keys = [keys] if isinstance(keys, str) else list(keys)
-    hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    hist = materialize(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")),
+                       "box_counts")
     quart = hist.groupBy(*keys).agg(
         F.sum("_w").alias("n"),
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
