@@ -266,12 +266,18 @@ def result_changes_by_arrival(raw: DataFrame) -> DataFrame:
     nxt = F.lead("_arrival").over(Window.partitionBy("sample_id").orderBy("_arrival"))
     states = clean_messages(day_end.withColumn("_superseded", nxt),
                             keep=("_arrival", "_superseded"))
-    entering = counted_contributions(states, 1, day="_arrival")
-    leaving = counted_contributions(states.where(F.col("_superseded").isNotNull()), -1,
-                                 day="_superseded")
-    return entering.unionByName(leaving).groupBy("arrival_date", "camp", "date").agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("tests").alias("tests"),
-        F.sum("positives").alias("positives"))
+    counted = tests_of(states, camps_only=True).where(
+        F.col("date_of_case_detection").isNotNull())
+    # Each counted state enters on its arrival day and leaves on the day it
+    # is superseded: both moves come out of one pass.
+    moves = F.array(F.struct(F.col("_arrival").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.col("_superseded").alias("day"), F.lit(-1).alias("sign")))
+    rows = counted.select("camp", F.col("date_of_case_detection").alias("date"), "positive",
+                          F.inline(moves)).where(F.col("day").isNotNull())
+    return rows.groupBy(F.col("day").alias("arrival_date"), "camp", "date").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("sign").cast("long").alias("tests"),
+        F.sum(F.when(F.col("positive"), F.col("sign")).otherwise(0)).cast("long")
+        .alias("positives"))
 
 
 def lab_result_delta_audit(spark: SparkSession, root: str) -> DataFrame:

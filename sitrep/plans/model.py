@@ -68,7 +68,10 @@ def weekly_level(tests: DataFrame, cutoff, level_weeks: int = 4) -> DataFrame:
 def risk_scores(current: DataFrame, holdout_weeks: int = 8, level_weeks: int = 4) -> DataFrame:
     """Scores of the samples of the last ``holdout_weeks`` ISO weeks from a
     model trained on the weeks before."""
-    tests = labelled_tests(current)
+    # The labelled tests feed the cut-off week, the weekly level and every
+    # stage of the pipeline (indexing, encoding, the optimiser's passes,
+    # scoring): written once, so the raw register is read and aggregated once.
+    tests = materialize(labelled_tests(current), "risk_tests")
     last_week = tests.agg(F.max("week_start")).scalar()
     cutoff = F.date_sub(last_week, 7 * (holdout_weeks - 1))
     data = tests.join(weekly_level(tests, cutoff, level_weeks), "week_start")
