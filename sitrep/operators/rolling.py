@@ -115,10 +115,14 @@ def attach(df: DataFrame, name: str, agg: Column, keys: Sequence[str]) -> DataFr
 
 
 def count_changes(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                  out: str = "changes", chunks: int | None = None) -> DataFrame:
+                  out: str = "changes", chunks: int | None = None,
+                  with_summary: bool = False, last_of: Sequence[str] = ()) -> DataFrame:
     """Per key: how many rows differ in ``value`` from the row before them in
     ``order`` (NULL equals NULL; NULL against a value is a change).  Rows must
-    be distinct in (keys, order).
+    be distinct in (keys, order).  With ``with_summary`` also the number of
+    rows (``rows``), the first and last ``order`` value (``first``, ``last``)
+    and, for each column of ``last_of``, its value on the last row
+    (``last_<column>``).
 
     A key may hold a large share of all rows, so its sequence is not handed
     to one task.  The rows are range-partitioned by (keys, order) into
@@ -128,15 +132,22 @@ def count_changes(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """
     keys = list(keys)
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = (df.select(*keys, order, value)
+    extra = [c for c in last_of if c not in (*keys, order, value)]
+    pieces = (df.select(*keys, order, value, *extra)
               .repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
               .withColumn("_piece", F.spark_partition_id()))
     w = Window.partitionBy(*keys, "_piece").orderBy(order)
     changed = (F.row_number().over(w) > 1) & ~F.lag(value).over(w).eqNullSafe(F.col(value))
     per_piece = pieces.withColumn("_chg", changed.cast("long")).groupBy(*keys, "_piece").agg(
         F.sum("_chg").alias("_inside"), F.min(order).alias("_start"),
-        F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last"))
+        F.max(order).alias("_end"), F.count(F.lit(1)).alias("_n"),
+        F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last"),
+        *[F.max_by(c, order).alias(f"_last_{c}") for c in last_of])
     wp = Window.partitionBy(*keys).orderBy("_start")
     edge = (F.row_number().over(wp) > 1) & ~F.lag("_last").over(wp).eqNullSafe(F.col("_first"))
-    return per_piece.withColumn("_edge", edge.cast("long")).groupBy(*keys).agg(
-        (F.sum("_inside") + F.sum("_edge")).alias(out))
+    aggs = [(F.sum("_inside") + F.sum("_edge")).alias(out)]
+    if with_summary:
+        aggs += [F.sum("_n").alias("rows"), F.min("_start").alias("first"),
+                 F.max("_end").alias("last"),
+                 *[F.max_by(f"_last_{c}", "_end").alias(f"last_{c}") for c in last_of]]
+    return per_piece.withColumn("_edge", edge.cast("long")).groupBy(*keys).agg(*aggs)
