@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitrep.llm.common import read_table, running_total, text_bytes
+from sitrep.operators.latest import materialize
 from sitrep.session import work_dir
 
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 1_500_000
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordCache:
@@ -36,35 +40,57 @@ class WordCache:
 
     def clear(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.ids, self.starts, self.counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        self.size = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ids = [np.concatenate([*self.ids, np.fromiter((i for x in ids for i in x), np.int32, counts.sum())])]
-        self.starts = [np.concatenate([*self.starts, self.size + np.cumsum(counts) - counts])]
-        self.counts = [np.concatenate([*self.counts, counts])]
-        self.size += int(counts.sum())
+        self.ids, self.starts, self.counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add new words.  The vocabulary splits letters from the marks after
+        them, so "word," is "word" and "," in a row and needs no call itself."""
+        known, plain, marked = self.places, set(), []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if len(stem) == len(word) or not stem[-1:].isalpha():
+                plain.add(word)
+            else:
+                marked.append((word, stem, word[len(stem):]))
+        plain.update(part for _, *parts in marked for part in parts if part not in known)
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)]
+        self._add(plain, np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)))
+        parts = np.fromiter((known[p] for _, *parts in marked for p in parts), np.int64, 2 * len(marked))
+        self._add([w for w, *_ in marked], self._flat(parts), self.counts[parts].reshape(-1, 2).sum(1))
+
+    def _add(self, words: Iterable[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(counts))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _flat(self, places: np.ndarray) -> np.ndarray:
+        """The ids of these words in a row."""
+        counts = self.counts[places]
+        done = np.cumsum(counts)
+        return self.ids[np.repeat(self.starts[places] - done + counts, counts) + np.arange(counts.sum())]
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and the count of each text."""
         if len(self.places) > _MOST_WORDS:
             self.clear()
-        words = [x.split() for x in texts]
-        known = self.places
-        if new := {w for x in words for w in x if w not in known}:
-            self._learn(sorted(new))
+        words = [x.lower().split() for x in texts]  # the vocabulary has lower case only
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        places = np.fromiter((known[w] for x in words for w in x), np.int64, lengths.sum())
-        per_word = self.counts[0][places]
+        words = list(chain.from_iterable(words))
+        places = list(map(self.places.get, words))
+        if new := {w for w, x in zip(words, places) if x is None}:
+            self._learn(new)
+            places = list(map(self.places.get, words))
+        places = np.array(places, np.int64)
         ends = np.cumsum(lengths)
-        done = np.concatenate([[0], np.cumsum(per_word)])
-        counts = done[ends] - done[ends - lengths]
-        flat = np.repeat(self.starts[0][places] - done[:-1], per_word) + np.arange(done[-1])
-        return np.insert(self.ids[0][flat], done[ends], end_id), counts + 1
+        done = np.concatenate([[0], np.cumsum(self.counts[places])])
+        return np.insert(self._flat(places), done[ends], end_id), done[ends] - done[ends - lengths] + 1
+
+
+@lru_cache(maxsize=1)
+def word_cache(tokenizer: str) -> WordCache:
+    """The cache of this Python worker; Spark uses a worker for many tasks."""
+    return WordCache(tokenizer)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -81,7 +107,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(tokenizer.value)
+        cache = word_cache(tokenizer.value)
         for batch in batches:
             texts = text_bytes(batch.column(1))
             at = 0
@@ -121,7 +147,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
     rows = (spark.read.orc(path).select("doc_id", "ids")
             .mapInArrow(digest, "doc_id long, n_tokens long, ids_crc32 long"))
-    return running_total(rows, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "start").select(
+    return running_total(materialize(rows, "digests"), ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
 
 
