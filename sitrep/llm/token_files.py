@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +25,19 @@ _MOST_WORDS = 1_500_000
 _MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+class _Places(dict):
+    """Gives each new word the next place and notes it."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordCache:
     """Token ids of words, kept between batches.
 
@@ -39,29 +52,32 @@ class WordCache:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = _Places()
         self.ids, self.starts, self.counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add new words.  The vocabulary splits letters from the marks after
-        them, so "word," is "word" and "," in a row and needs no call itself."""
-        known, plain, marked = self.places, set(), []
-        for word in words:
+    def _learn(self) -> None:
+        """Find the ids of new words.  The vocabulary splits letters from the marks
+        after them, so "word," is "word" and "," in a row and needs no call itself."""
+        new, first, plain, marked = self.places.new, len(self.counts), [], []
+        for place, word in enumerate(new, first):  # parts of marked words join the list on the way
             stem = word.rstrip(_MARKS)
             if len(stem) == len(word) or not stem[-1:].isalpha():
-                plain.add(word)
+                plain.append(place)
             else:
-                marked.append((word, stem, word[len(stem):]))
-        plain.update(part for _, *parts in marked for part in parts if part not in known)
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)]
-        self._add(plain, np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)))
-        parts = np.fromiter((known[p] for _, *parts in marked for p in parts), np.int64, 2 * len(marked))
-        self._add([w for w, *_ in marked], self._flat(parts), self.counts[parts].reshape(-1, 2).sum(1))
-
-    def _add(self, words: Iterable[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(counts))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
+                marked.append((place, self.places[stem], self.places[word[len(stem):]]))
+        more = np.zeros(len(new), np.int64)
+        self.starts, self.counts = np.concatenate([self.starts, more]), np.concatenate([self.counts, more])
+        found = self.tokenizer.encode_batch_fast([new[p - first].decode() for p in plain], add_special_tokens=False)
+        self._put(np.array(plain, np.int64), np.fromiter(chain.from_iterable(x.ids for x in found), np.int32),
+                  np.fromiter(map(len, found), np.int64, len(found)))
+        marked = np.array(marked, np.int64).reshape(-1, 3)
+        parts = marked[:, 1:].ravel()
+        self._put(marked[:, 0], self._flat(parts), self.counts[parts].reshape(-1, 2).sum(1))
+        self.places.new = []
+
+    def _put(self, places: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.starts[places] = len(self.ids) + np.cumsum(counts) - counts
+        self.counts[places] = counts
         self.ids = np.concatenate([self.ids, ids])
 
     def _flat(self, places: np.ndarray) -> np.ndarray:
@@ -77,11 +93,9 @@ class WordCache:
         words = [x.lower().split() for x in texts]  # the vocabulary has lower case only
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         words = list(chain.from_iterable(words))
-        places = list(map(self.places.get, words))
-        if new := {w for w, x in zip(words, places) if x is None}:
-            self._learn(new)
-            places = list(map(self.places.get, words))
-        places = np.array(places, np.int64)
+        places = np.array(list(map(self.places.__getitem__, words)), np.int64)
+        if self.places.new:
+            self._learn()
         ends = np.cumsum(lengths)
         done = np.concatenate([[0], np.cumsum(self.counts[places])])
         return np.insert(self._flat(places), done[ends], end_id), done[ends] - done[ends - lengths] + 1
