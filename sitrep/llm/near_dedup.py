@@ -21,8 +21,8 @@ _COORDINATES = 132
 _SHIFTS = np.arange(_COORDINATES, dtype=np.uint32)
 _FACTORS = mix(np.arange(1, 100, dtype=np.uint64)) | np.uint64(1)
 #: Of 128 signature bits, those that may differ before a pair counts as unlike
-#: without a look at its sets; a pair at similarity 0.8 exceeds it once in a billion.
-_MOST_BITS = 36
+#: without a look at its sets; a pair at similarity 0.8 exceeds it once in a million.
+_MOST_BITS = 31
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -101,10 +101,12 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and signature bits leave a chance of enough similarity."""
+    """Whether sizes, shingles that no other document has (``own``) and
+    signature bits leave a chance of enough similarity."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    most = F.least(n - F.col(f"{a}.own"), m - F.col(f"{b}.own"))
     unlike = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in ("s1", "s2"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (unlike <= _MOST_BITS)
+    return (100 * most >= percent * (n + m - most)) & (unlike <= _MOST_BITS)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,11 +141,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     without words has none and is linked with nothing.  Every link is confirmed
     on full sets.
 
-    Equal sets count once.  Members of a band's bucket are first compared with
-    one of them, chosen anew in each of many bands, which joins the bulk of a
-    large group with few comparisons; only members that are then still outside
-    their bucket's main group are compared with all others, so no link between
-    groups is left out and no bucket is ever expanded into all its pairs.
+    Equal sets count once.  Documents with too many shingles of their own can't
+    be similar to any and are left out.  Members of a band's bucket are first
+    compared with one of them, the one with the fewest shingles of its own and
+    then any, which joins the bulk of a large group with few comparisons; only
+    members that are then still outside their bucket's main group are compared
+    with all others, so no link between groups is left out and no bucket is
+    ever expanded into all its pairs.
 
     NULL texts count as empty; rows with NULL id are kept on their own, with a
     NULL component.  Repeated rows get equal results; different texts under one
@@ -156,15 +160,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     buckets = materialize(firsts.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"), "n", "s1", "s2"),
                           "buckets")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = materialize(buckets.join(shared, "bucket").withColumn("label", F.col("id")), "members")
+    members = materialize(buckets.join(shared, "bucket"), "members")
     wanted = materialize(members.select("id").distinct(), "wanted")
     sets = materialize(_sets(texts.join(bounded_broadcast(wanted, 500_000), "id", "left_semi"), words)
                        .dropDuplicates(["id"]), "sets")
-    member = F.struct("id", "n", "s1", "s2", "label")
-    for turn in range(2):
+    own = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("c"))
+           .where("c = 1").groupBy("id").agg(F.count("*").alias("own")))
+    members = materialize(members.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+                          .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+                          .withColumn("label", F.col("id")), "members")
+    member = F.struct("id", "n", "s1", "s2", "own", "label")
+    orders = [F.struct("own", "id"), F.xxhash64("id", "bucket")]
+    for order in orders:
         hubs = (members.groupBy("bucket")
                 .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                     F.min_by(member, F.xxhash64("id", F.col("bucket") + turn)).alias("hub"))
+                     F.min_by(member, order).alias("hub"))
                 .where("low <> high").select("bucket", "hub"))
         pairs = (members.join(hubs, "bucket").select(member.alias("m"), "hub")
                  .where((F.col("m.label") != F.col("hub.label")) & _alike("m", "hub", percent))
