@@ -110,21 +110,26 @@ class Pieces:
             piece[wide] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
         return piece.astype(np.int32), np.bincount(unit, minlength=len(units))
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
+    def encode_all(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
+        """The pieces of each text; units that are new are segmented together."""
         if sum(map(len, self.places)) > _MOST_UNITS:
             self.clear()
-        known = self.places[variant]
-        at = np.array(list(map(known.__getitem__, _UNIT.findall(" " + text))), np.int64)
-        if known.new:
-            ids, counts = self.segment(known.new, variant)
-            self.starts[variant] = np.concatenate([self.starts[variant], len(self.ids) + np.cumsum(counts) - counts])
-            self.counts[variant] = np.concatenate([self.counts[variant], counts])
-            self.ids, known.new = np.concatenate([self.ids, ids]), []
-        counts = self.counts[variant][at]
-        ends = np.cumsum(counts)
-        return self.ids[np.repeat(self.starts[variant][at] - ends + counts, counts) + np.arange(ends[-1])]
+        at = [np.array(list(map(self.places[v].__getitem__, _UNIT.findall(" " + t) if t else ())), np.int64)
+              for t, v in zip(texts, variants)]
+        for variant, known in enumerate(self.places):
+            if known.new:
+                ids, counts = self.segment(known.new, variant)
+                self.starts[variant] = np.concatenate([self.starts[variant], len(self.ids) + np.cumsum(counts) - counts])
+                self.counts[variant] = np.concatenate([self.counts[variant], counts])
+                self.ids, known.new = np.concatenate([self.ids, ids]), []
+        return [self._flat(places, v) for places, v in zip(at, variants)]
+
+    def _flat(self, places: np.ndarray, variant: int) -> np.ndarray:
+        counts = self.counts[variant][places]
+        return self.ids[np.repeat(self.starts[variant][places] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+
+    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+        return self.encode_all([text], [variant])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:].decode()
@@ -152,7 +157,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
         for batch in batches:
             texts = [t.decode() for t in text_bytes(batch.column(1))]
             for at in range(0, len(texts), 500):
-                ids = [vocabulary.encode(t, v) for t, v in zip(texts[at:at + 500], batch.column(2)[at:at + 500].to_pylist())]
+                ids = vocabulary.encode_all(texts[at:at + 500], batch.column(2)[at:at + 500].to_pylist())
                 same = [vocabulary.decode(i) == t for i, t in zip(ids, texts[at:at + 500])]
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
