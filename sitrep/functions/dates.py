@@ -63,11 +63,18 @@ def parse_mixed_date(c, day_numbers: bool = True) -> Column:
     return F.coalesce(*parsed)
 
 
+def utc_day(t) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(t)) / 86_400_000_000).cast("int"))
+
+
 def utc_date(c) -> Column:
-    """Date part of an ISO date-time text or a timestamp, in UTC (the session
-    time zone).  Bad text gives NULL."""
+    """Date of an ISO date-time text, in UTC: a text that names its zone is
+    converted, any other is taken as UTC.  Bad text gives NULL."""
     x = as_col(c)
-    return F.coalesce(F.try_to_timestamp(x).cast("date"), F.try_to_date(x))
+    instant = F.try_to_timestamp(x)
+    return F.coalesce(F.when(x.rlike(r"T.*(Z|[+-]\d\d:?\d\d)$"), utc_day(instant)).otherwise(instant.cast("date")),
+                      F.try_to_date(x))
 
 
 def week_start(d) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitrep.functions import (age_years, clean_token, cut_bands, iso_week, iso_year,
                               month_start, prop_test_columns, safe_ratio, per, week_start)
 from sitrep.functions.classify import DECADE_BANDS, MISSING, sex_label
+from sitrep.functions.dates import utc_day
 from sitrep.operators import (aggregate_on_grid, box_stats, cumulative, explode_days,
                               lag_rows, latest_per_key, materialize, rolling, small_side, sum0)
 from sitrep.session import work_dir
@@ -197,8 +198,10 @@ def lab_testing_by_camp(spark: SparkSession, root: str) -> DataFrame:
 
 def lab_result_shares_by_camp(spark: SparkSession, root: str) -> DataFrame:
     """Share of each result per camp among current samples of camp residents."""
-    current = current_samples(read_register(spark, root, "lab_samples"),
-                              ["camp_patients_residence", "laboratory_result"])
+    current = current_messages(read_register(spark, root, "lab_samples"),
+                               ["camp_patients_residence", "laboratory_result"]).select(
+        clean_token("camp_patients_residence").alias("camp"),
+        F.lower(F.trim("laboratory_result")).alias("result"))
     rows = current.where(F.coalesce(F.col("camp").startswith("camp_"), F.lit(False)))
     counts = rows.groupBy("camp", F.coalesce("result", F.lit(MISSING)).alias("result")).count()
     from pyspark.sql.window import Window
@@ -260,7 +263,7 @@ def result_changes_by_arrival(raw: DataFrame) -> DataFrame:
     ordered sequence of one sample is at most one row per arrival day.
     """
     msgs = raw.select("sample_id", "received_at", *TEST_INPUTS).withColumn(
-        "_arrival", F.to_date("received_at"))
+        "_arrival", utc_day("received_at"))
     day_end = latest_per_key(msgs, ["sample_id", "_arrival"], ["received_at"])
     from pyspark.sql.window import Window
     nxt = F.lead("_arrival").over(Window.partitionBy("sample_id").orderBy("_arrival"))
@@ -272,10 +275,10 @@ def result_changes_by_arrival(raw: DataFrame) -> DataFrame:
     # is superseded: both moves come out of one pass.
     moves = F.array(F.struct(F.col("_arrival").alias("day"), F.lit(1).alias("sign")),
                     F.struct(F.col("_superseded").alias("day"), F.lit(-1).alias("sign")))
-    rows = counted.select("camp", F.col("date_of_case_detection").alias("date"), "positive",
+    rows = counted.select("sample_id", "camp", F.col("date_of_case_detection").alias("date"), "positive",
                           F.inline(moves)).where(F.col("day").isNotNull())
     return rows.groupBy(F.col("day").alias("arrival_date"), "camp", "date").agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("sign").cast("long").alias("tests"),
+        F.count_distinct("sample_id").alias("samples"), F.sum("sign").cast("long").alias("tests"),
         F.sum(F.when(F.col("positive"), F.col("sign")).otherwise(0)).cast("long")
         .alias("positives"))
 
@@ -383,7 +386,7 @@ def lab_turnaround(spark: SparkSession, root: str, late_days: int = 14) -> DataF
     current = current_samples(read_register(spark, root, "lab_samples"),
                               ["date_of_case_detection", "lab_name"]).where(
         F.col("date_of_case_detection").isNotNull())
-    days = F.datediff(F.to_date("received_at"), F.col("date_of_case_detection"))
+    days = F.datediff(utc_day("received_at"), F.col("date_of_case_detection"))
     rows = current.select("lab_name", month_start("date_of_case_detection").alias("month"),
                           days.alias("days"))
     return rows.groupBy("lab_name", "month").agg(
@@ -591,7 +594,7 @@ FROM x GROUP BY ALL
 RESULT_SHARES_SQL = """
 WITH cur AS (SELECT arg_max(s, s.received_at) AS r FROM lab_samples s GROUP BY s.sample_id),
 c AS (SELECT nullif(regexp_replace(regexp_replace(lower(trim(r.camp_patients_residence)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), '') AS camp,
-             coalesce(nullif(regexp_replace(regexp_replace(lower(trim(r.laboratory_result)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), ''), '(missing)') AS result
+             coalesce(lower(trim(r.laboratory_result)), '(missing)') AS result
       FROM cur)
 SELECT camp, result, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY camp) AS share
 FROM c WHERE camp LIKE 'camp\\_%' ESCAPE '\\' GROUP BY camp, result
@@ -649,13 +652,13 @@ WITH days AS (
     AND NOT coalesce(sample_type IN ('follow_up', 'humanitarian_worker'), false)
     AND camp LIKE 'camp\\_%' ESCAPE '\\' AND d IS NOT NULL
 ), moves AS (
-  SELECT arrival AS arrival_date, camp, d AS date, 1 AS t, CASE WHEN positive THEN 1 ELSE 0 END AS p
+  SELECT sid, arrival AS arrival_date, camp, d AS date, 1 AS t, CASE WHEN positive THEN 1 ELSE 0 END AS p
   FROM counted
   UNION ALL
-  SELECT superseded, camp, d, -1, CASE WHEN positive THEN -1 ELSE 0 END
+  SELECT sid, superseded, camp, d, -1, CASE WHEN positive THEN -1 ELSE 0 END
   FROM counted WHERE superseded IS NOT NULL
 )
-SELECT arrival_date, camp, date, count(*) AS samples, sum(t) AS tests, sum(p) AS positives
+SELECT arrival_date, camp, date, count(DISTINCT sid) AS samples, sum(t) AS tests, sum(p) AS positives
 FROM moves GROUP BY arrival_date, camp, date
 """
 

@@ -39,6 +39,14 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
+def _landed(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where a stream reads a register: the register's own folder of part files,
+    or the folder around it and its name if it is a single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (str(path), None) if files.getFileStatus(path).isDirectory() else (root, path.getName())
+
+
 def _source(spark, folder, name, file_glob, max_files):
     return stream_register(spark, folder, schema_of(name), file_glob=file_glob,
                            max_files_per_trigger=max_files)
@@ -114,7 +122,8 @@ def lab_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def _run_lab(spark: SparkSession, root: str) -> StreamPaths:
     paths = StreamPaths(work_dir(spark, "lab_results_stream"))
-    run_to_end(lab_stream(spark, root, paths, file_glob="lab_samples.parquet"))
+    folder, name = _landed(spark, root, "lab_samples")
+    run_to_end(lab_stream(spark, folder, paths, file_glob=name))
     return paths
 
 
@@ -154,7 +163,8 @@ def facility_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def facility_returns_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths(work_dir(spark, "facility_returns_stream"))
-    run_to_end(facility_stream(spark, root, paths, file_glob="facility_returns.parquet"))
+    folder, name = _landed(spark, root, "facility_returns")
+    run_to_end(facility_stream(spark, folder, paths, file_glob=name))
     return facility_current(spark, paths)
 
 
@@ -185,7 +195,8 @@ def documents_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def case_documents_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths(work_dir(spark, "case_documents_stream"))
-    run_to_end(documents_stream(spark, root, paths, file_glob="case_documents.parquet"))
+    folder, name = _landed(spark, root, "case_documents")
+    run_to_end(documents_stream(spark, folder, paths, file_glob=name))
     return documents_current(spark, paths)
 
 

@@ -33,7 +33,7 @@ def test_changes_by_arrival_follow_corrections(spark):
     got = {(r.arrival_date.day, r.camp): (r.samples, r.tests, r.positives)
            for r in lab.result_changes_by_arrival(raw).collect()}
     assert got == {(1, "camp_13"): (2, 2, 0), (1, "camp_12"): (1, 1, 1),
-                   (2, "camp_13"): (1, -1, 0), (3, "camp_13"): (2, 0, 1)}
+                   (2, "camp_13"): (1, -1, 0), (3, "camp_13"): (1, 0, 1)}
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
