@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitrep.functions import (excel_date, first_number, is_whole_number_text, normalised,
-                              per, safe_ratio, week_label, week_start)
+                              per, rate, safe_ratio, week_label, week_start)
 from sitrep.operators import (aggregate_on_grid, explode_days, growth_ratio, lag_rows,
                               materialize, rolling, small_side, sum0, with_total_row)
 from sitrep.plans.linelist import UNIFIED_CASES_SQL, unified_linelist
@@ -83,6 +83,15 @@ def daily_incidence(spark: SparkSession, root: str, iso: str = DEFAULT_ISO) -> D
     return incidence(rows).select("group", "date", "tests", "cases", "deaths_by_detection")
 
 
+def group_population(population: DataFrame, national: DataFrame) -> DataFrame:
+    """Population of each group: as listed, for the nation that of its latest date."""
+    return (population.select(F.col("location").alias("group"),
+                              F.col("population").cast("double").alias("population"))
+            .unionByName(national.groupBy().agg(
+                F.max_by("population", "date").alias("population"))
+                .select(F.lit("National").alias("group"), "population")))
+
+
 def headline(daily: DataFrame, population: DataFrame, national: DataFrame,
              min_count: float = 5.0) -> DataFrame:
     """Headline figures per group from the completed daily table."""
@@ -98,12 +107,7 @@ def headline(daily: DataFrame, population: DataFrame, national: DataFrame,
         F.sum("deaths_by_detection").alias("total_deaths"),
         sum0(F.when(last7, F.col("cases"))).cast("double").alias("cases_7d"),
         F.avg(F.when(last7, F.col("_g"))).alias("growth"))
-    pops = (population.select(F.col("location").alias("group"),
-                              F.col("population").cast("double").alias("population"))
-            .unionByName(national.groupBy().agg(
-                F.max_by("population", "date").alias("population"))
-                .select(F.lit("National").alias("group"), "population")))
-    out = per_group.join(small_side(pops), "group", "left")
+    out = per_group.join(small_side(group_population(population, national)), "group", "left")
     return out.select(
         "group", "total_cases", "total_tests", "total_deaths", "population",
         per("total_cases", "population", 1_000_000).alias("cases_per_million"),
@@ -121,20 +125,52 @@ def headline_table(spark: SparkSession, root: str, iso: str = DEFAULT_ISO) -> Da
     return headline(daily, read_register(spark, root, "population"), national)
 
 
+def seven_day_figures(daily: DataFrame, population: DataFrame, national: DataFrame,
+                      max_positivity: float = 0.5) -> DataFrame:
+    """Tests, cases and deaths of each group's last 7 days, per million people,
+    and the positivity of those days.
+
+    Tests are entered later than cases, so a positivity above
+    ``max_positivity`` says that tests are missing and is NULL.  A table of
+    fewer than 7 days has no 7-day sums."""
+    as_of = daily.agg(F.max("date")).scalar()
+    sums = {"tests": "tests", "cases": "cases", "deaths": "deaths_by_detection"}
+    week = (daily.where(F.col("date") > F.date_sub(as_of, 7)).groupBy("group")
+            .agg(F.count("date").alias("_days"), *[F.sum(c).alias(k) for k, c in sums.items()]))
+    out = week.join(small_side(group_population(population, national)), "group", "left")
+    for k in sums:
+        out = out.withColumn(f"{k}_7d", F.when(F.col("_days") == 7, F.col(k).cast("double")))
+    return out.select(
+        "group", *[f"{k}_7d" for k in sums],
+        *[per(f"{k}_7d", "population", 1_000_000).alias(f"{k}_per_million_7d") for k in sums],
+        rate("cases_7d", "tests_7d", max_value=max_positivity).alias("positivity_7d"))
+
+
+def group_seven_day_figures(spark: SparkSession, root: str, iso: str = DEFAULT_ISO) -> DataFrame:
+    return seven_day_figures(daily_incidence(spark, root, iso),
+                             read_register(spark, root, "population"), national_rows(spark, root, iso))
+
+
 def population_key(location: F.Column) -> F.Column:
     """Population location as a linelist location key: lower-case, trimmed,
     a leading 'camp ' removed."""
     return F.regexp_replace(normalised(location), r"^camp\s+", "")
 
 
+def location_population(population: DataFrame) -> DataFrame:
+    return small_side(population.select(population_key(F.col("location")).alias("location"),
+                                        "population"))
+
+
 def locations(cases: DataFrame, population: DataFrame, min_count: float = 5.0) -> DataFrame:
     """Per (group, location): cases, deaths, cases of the last ISO week, cases
     of the 7 days ending the location's last date, growth against the 7 days
-    before, population and cases per 10,000."""
+    before (0 for a location with under 14 days from first to last date),
+    population and cases per 10,000."""
     all_days = materialize(
         cases.groupBy("group", "location", F.col("detection_date").alias("date")).agg(
             F.count(F.lit(1)).alias("cases"),
-            F.count_if(F.col("is_death") & F.col("death_date").isNotNull()).alias("deaths")),
+            F.count_if("is_death").alias("deaths")),
         "locations")
     as_of = all_days.agg(F.max("date")).scalar()
     daily = all_days.where(F.col("date").isNotNull() & F.col("location").isNotNull())
@@ -148,12 +184,11 @@ def locations(cases: DataFrame, population: DataFrame, min_count: float = 5.0) -
         sum0(F.when(F.col("date").between(monday, F.date_add(monday, 6)), F.col("cases")))
         .alias("cases_last_week"),
         sum0(F.when(recent, F.col("cases"))).alias("cases_7d"),
-        sum0(F.when(before, F.col("cases"))).alias("_l"))
-    per_loc = per_loc.withColumn(
-        "growth", growth_ratio(F.col("cases_7d"), F.col("_l"), min_count, strict=False))
-    pop = small_side(population.select(population_key(F.col("location")).alias("location"),
-                                       "population"))
-    out = per_loc.join(pop, "location", "left")
+        sum0(F.when(before, F.col("cases"))).alias("_l"),
+        (F.datediff(F.max("date"), F.min("date")) + 1).alias("_days"))
+    growth = growth_ratio(F.col("cases_7d"), F.col("_l"), min_count, strict=False)
+    per_loc = per_loc.withColumn("growth", F.when(F.col("_days") >= 14, growth).otherwise(0.0))
+    out = per_loc.join(location_population(population), "location", "left")
     return out.select("group", "location", F.col("cases").cast("long"),
                       F.col("deaths").cast("long"), F.col("cases_last_week").cast("long"),
                       F.col("cases_7d").cast("long"), "growth", "population",
@@ -164,6 +199,33 @@ def location_table(spark: SparkSession, root: str) -> DataFrame:
     return locations(unified_linelist(spark, root), read_register(spark, root, "population"))
 
 
+def location_deaths(cases: DataFrame, population: DataFrame) -> DataFrame:
+    """Per (group, location): cases, deaths, deaths dated in the last full ISO
+    week, both per million people, and the case fatality ratio.
+
+    The last full week is the one before the week of the latest detection date
+    over all cases.  Cases without detection date or location are left out."""
+    weekly = materialize(
+        cases.where(F.col("detection_date").isNotNull())
+        .groupBy("group", "location", F.when(F.col("is_death"), week_start("death_date")).alias("_week"))
+        .agg(F.count(F.lit(1)).alias("cases"), F.count_if("is_death").alias("deaths"),
+             F.max("detection_date").alias("_last")), "location_deaths")
+    full_week = F.date_sub(F.trunc(weekly.agg(F.max("_last")).scalar(), "week"), 7)
+    per_loc = weekly.where(F.col("location").isNotNull()).groupBy("group", "location").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
+        sum0(F.when(F.col("_week") == full_week, F.col("deaths"))).cast("long").alias("deaths_last_full_week"))
+    out = per_loc.join(location_population(population), "location", "left")
+    return out.select(
+        "group", "location", "cases", "deaths", "deaths_last_full_week",
+        per("deaths", "population", 1_000_000).alias("deaths_per_million"),
+        per("deaths_last_full_week", "population", 1_000_000).alias("deaths_per_million_last_full_week"),
+        safe_ratio("deaths", "cases").alias("cfr"))
+
+
+def location_fatality(spark: SparkSession, root: str) -> DataFrame:
+    return location_deaths(unified_linelist(spark, root), read_register(spark, root, "population"))
+
+
 def map_class(rate: F.Column) -> F.Column:
     """Case-rate class of a map; NULL rate gives NULL."""
     out = None
@@ -464,7 +526,7 @@ WITH u AS ({unified}),
 as_of AS (SELECT max(detection_date) AS a FROM u),
 daily AS (
   SELECT "group", location, detection_date AS date, count(*) AS cases,
-         count(*) FILTER (WHERE is_death AND death_date IS NOT NULL) AS deaths
+         count(*) FILTER (WHERE is_death) AS deaths
   FROM u WHERE detection_date IS NOT NULL AND location IS NOT NULL GROUP BY ALL
 ), l AS (SELECT *, max(date) OVER (PARTITION BY "group", location) AS last FROM daily),
 per AS (
@@ -472,7 +534,8 @@ per AS (
     coalesce(sum(cases) FILTER (WHERE date BETWEEN date_trunc('week', (SELECT a FROM as_of))::DATE
                                  AND date_trunc('week', (SELECT a FROM as_of))::DATE + 6), 0) AS cases_last_week,
     coalesce(sum(cases) FILTER (WHERE date > last - 7), 0) AS cases_7d,
-    coalesce(sum(cases) FILTER (WHERE date > last - 14 AND date <= last - 7), 0) AS prev_7d
+    coalesce(sum(cases) FILTER (WHERE date > last - 14 AND date <= last - 7), 0) AS prev_7d,
+    max(date) - min(date) + 1 AS days
   FROM l GROUP BY ALL
 ), pop AS (
   SELECT regexp_replace(lower(trim(regexp_replace(location, '\\s+', ' ', 'g'))), '^camp\\s+', '') AS location,
@@ -480,7 +543,7 @@ per AS (
 )
 SELECT "group", per.location, cases::BIGINT AS cases, deaths::BIGINT AS deaths,
   cases_last_week::BIGINT AS cases_last_week, cases_7d::BIGINT AS cases_7d,
-  CASE WHEN cases_7d >= 5 AND prev_7d >= 5 THEN cases_7d / prev_7d - 1 ELSE 0 END AS growth,
+  CASE WHEN days >= 14 AND cases_7d >= 5 AND prev_7d >= 5 THEN cases_7d / prev_7d - 1 ELSE 0 END AS growth,
   population, CASE WHEN population <> 0 THEN cases * 10000.0 / population END AS cases_per_10k
 FROM per LEFT JOIN pop USING (location)
 """

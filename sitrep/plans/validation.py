@@ -18,9 +18,13 @@ def repeats(name: str, df: DataFrame) -> DataFrame:
 
     Each distinct row is counted once with its multiplicity, then the
     distinct rows are counted per key: two aggregations, both combined
-    map-side, and no second scan of the register."""
+    map-side, and no second scan of the register.  A row takes part as its key
+    and a 256-bit hash of its JSON form, which leaves out NULL fields and so
+    tells them from empty ones; whole documents are never shuffled."""
     key = df.columns[0]
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    content = F.sha2(F.to_json(F.struct(*df.columns), times), 256)
+    copies = df.groupBy(key, content.alias("_content")).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(key).agg(F.sum("_copies").alias("_rows"),
                                       F.count(F.lit(1)).alias("_distinct"))
     out = per_key.agg(F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"),
