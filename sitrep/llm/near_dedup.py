@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitrep.llm.common import bounded_broadcast, hash_words, mix, read_table, text_bytes
@@ -131,6 +131,51 @@ def _pairs(left: str, right: str) -> list[Column]:
             F.when(a < b, F.col(f"{right}.label")).otherwise(F.col(f"{left}.label")).alias("y")]
 
 
+def _member() -> Column:
+    return F.struct("id", "n", "s1", "s2", "own", "label")
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """Of each bucket with several labels, the member with the fewest shingles of its own."""
+    return (members.groupBy("bucket")
+            .agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                 F.min_by(_member(), F.struct("own", "id")).alias("hub"))
+            .where("low <> high").select("bucket", "hub"))
+
+
+def _pairs_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that may be linked although one of them, the outsider,
+    isn't linked with the bucket's hub.
+
+    Write D(x) for the shingles that only one of x and the hub h has, and c for
+    (100 - percent) / (100 + percent).  Sets a and b are linked if they differ in
+    at most c (|a| + |b|) shingles.  An outsider b differs from h in more than
+    c (|b| + |h|), so a link of a and b takes over (|D(a)| + c (|h| - |a|)) / 2
+    shingles that are in both D(a) and D(b).  One of these is then among the
+    |D(a)| - that number shingles of D(a) that the fewest outsiders have, and
+    only those are looked up.  Edits that a text shares with no other cost nothing."""
+    beside = (members.join(_hubs(members), "bucket")
+              .select(_member().alias("m"), F.col("hub.id").alias("hub"), F.col("hub.label").alias("main")).distinct())
+    both = (beside.join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("h")), "hub")
+            .join(sets.select("id", F.col("shingles").alias("s")), F.col("m.id") == F.col("id")))
+    differ = F.concat(F.array_except("s", "h"), F.array_except("h", "s"))
+    needed = F.expr(f"(size(d) * {100 + percent} + {100 - percent} * (size(h) - size(s))) div {2 * (100 + percent)}")
+    parts = materialize(both.withColumn("d", differ)
+                        .select("hub", "m", (F.col("m.label") != F.col("main")).alias("outside"),
+                                F.size("d").alias("size"), (F.size("d") - needed).alias("first"), F.explode("d").alias("s")),
+                        "differences")
+    outsiders = parts.where("outside").select("hub", "s", F.col("m").alias("o"))
+    known = outsiders.groupBy("hub", "s").agg(F.count("*").alias("c"), F.min("o.label").alias("low"), F.max("o.label").alias("high"))
+    of_one = Window.partitionBy("hub", "m.id")
+    rare = (parts.join(known, ["hub", "s"]).where("low <> m.label OR high <> m.label")
+            .withColumn("alone", F.col("size") - F.count("*").over(of_one))
+            .withColumn("place", F.row_number().over(of_one.orderBy("c", "s")))
+            .where("alone + place <= first").select("hub", "s", "m"))
+    return (rare.join(outsiders, ["hub", "s"])
+            .where((F.col("m.label") != F.col("o.label")) & _alike("m", "o", percent))
+            .select(*_pairs("m", "o")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """The group of each document: id, ``n_shingles``, ``component_id`` (the
@@ -143,11 +188,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     Equal sets count once.  Documents with too many shingles of their own can't
     be similar to any and are left out.  Members of a band's bucket are first
-    compared with one of them, the one with the fewest shingles of its own and
-    then any, which joins the bulk of a large group with few comparisons; only
-    members that are then still outside their bucket's main group are compared
-    with all others, so no link between groups is left out and no bucket is
-    ever expanded into all its pairs.
+    compared with its hub, which joins the bulk of a large group with few
+    comparisons.  Those that stay outside are found by what they share with
+    others and not with the hub, so no link is left out and no bucket is ever
+    expanded into all its pairs.
 
     NULL texts count as empty; rows with NULL id are kept on their own, with a
     NULL component.  Repeated rows get equal results; different texts under one
@@ -169,27 +213,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     members = materialize(members.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
                           .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
                           .withColumn("label", F.col("id")), "members")
-    member = F.struct("id", "n", "s1", "s2", "own", "label")
-    orders = [F.struct("own", "id"), F.xxhash64("id", "bucket")]
-    for order in orders:
-        hubs = (members.groupBy("bucket")
-                .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                     F.min_by(member, order).alias("hub"))
-                .where("low <> high").select("bucket", "hub"))
-        pairs = (members.join(hubs, "bucket").select(member.alias("m"), "hub")
-                 .where((F.col("m.label") != F.col("hub.label")) & _alike("m", "hub", percent))
-                 .select(*_pairs("m", "hub")).distinct())
-        members = _relabel(members, _links(pairs, sets, percent))
-    mains = (members.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-             .groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels"))
-             .where("labels > 1").select("bucket", "main"))
-    open_ = members.join(mains, "bucket")
-    pairs = (open_.where("label <> main").select("bucket", member.alias("m"))
-             .join(open_.select("bucket", "main", member.alias("o")), "bucket")
-             .where((F.col("m.label") != F.col("o.label")) & _alike("m", "o", percent)
-                    & ((F.col("o.label") == F.col("main")) | (F.col("m.id") < F.col("o.id"))))
-             .select(*_pairs("m", "o")).distinct())
+    hubs = _hubs(members)
+    pairs = (members.join(hubs, "bucket").select(_member().alias("m"), "hub")
+             .where((F.col("m.label") != F.col("hub.label")) & _alike("m", "hub", percent))
+             .select(*_pairs("m", "hub")).distinct())
     members = _relabel(members, _links(pairs, sets, percent))
+    members = _relabel(members, _links(_pairs_beside_hubs(members, sets, percent), sets, percent))
     labels = members.groupBy(F.col("id").alias("first")).agg(F.min("label").alias("label"))
     groups = (firsts.select(*of_set, "first").join(labels, "first", "left")
               .select(*of_set, F.coalesce("label", "first").alias("component_id")))
