@@ -33,9 +33,20 @@ REFRESH_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weekly_tests_cases": incidence.weekly_tests_cases,
     "lab_testing_by_camp": lab.lab_testing_by_camp,
     "positivity_weekly_interval": lab.positivity_weekly_interval,
+    "positivity_by_age_band": lab.positivity_by_age_band,
+    "positivity_by_sex": lab.positivity_by_sex,
+    "positivity_last90_by_group_age": lab.positivity_last90_by_group_age,
+    "lab_result_shares_by_camp": lab.lab_result_shares_by_camp,
+    "lab_compound_growth": lab.lab_compound_growth,
     "facility_summary": facilities.facility_summary,
+    "admission_trends": facilities.admission_trends,
+    "severity_trend": facilities.severity_trend,
+    "bed_occupancy": facilities.bed_occupancy,
     "household_visit_coverage": household.household_visit_coverage,
+    "death_register": lambda s, r: mortality.register([mortality.read_register(s, r, "death_reports")]),
     "mortality_weekly": mortality.mortality_weekly,
+    "mortality_by_age_group": mortality.mortality_by_age_group,
+    "quarantine_latest_by_site": quarantine.quarantine_latest_by_site,
     "quarantine_totals": quarantine.quarantine_totals,
 }
 
