@@ -43,12 +43,14 @@ class WordCache:
 
     The vocabulary drops white space and never joins across it, so the ids of a
     text are those of its words in a row; each distinct word goes through the
-    tokenizer once."""
+    tokenizer once.  Texts that may hold an added token, which is found before
+    words are split, go through the tokenizer whole."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -90,7 +92,11 @@ class WordCache:
         """All ids in a row, ``end_id`` after each text, and the count of each text."""
         if len(self.places) > _MOST_WORDS:
             self.clear()
-        words = [x.lower().split() for x in texts]  # the vocabulary has lower case only
+        lower = [x.lower() for x in texts]  # the vocabulary has lower case only
+        whole = [k for k, x in enumerate(lower) if any(t in x for t in self.added)]
+        for k in whole:
+            lower[k] = b""
+        words = [x.split() for x in lower]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         words = list(chain.from_iterable(words))
         places = np.array(list(map(self.places.__getitem__, words)), np.int64)
@@ -98,7 +104,14 @@ class WordCache:
             self._learn()
         ends = np.cumsum(lengths)
         done = np.concatenate([[0], np.cumsum(self.counts[places])])
-        return np.insert(self._flat(places), done[ends], end_id), done[ends] - done[ends - lengths] + 1
+        ids, counts = np.insert(self._flat(places), done[ends], end_id), done[ends] - done[ends - lengths] + 1
+        if whole:
+            found = self.tokenizer.encode_batch_fast([texts[k].decode() for k in whole], add_special_tokens=False)
+            more = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.insert(ids, np.repeat(np.cumsum(counts)[whole] - 1, more),
+                            np.fromiter(chain.from_iterable(x.ids for x in found), np.int32))
+            counts[whole] += more
+        return ids, counts
 
 
 @lru_cache(maxsize=1)

@@ -13,16 +13,22 @@ ROWS = [(5, "Hello  World, it's 42!\n\tNaïve étude\x0bok"), (1, None), (2, ""
         (3, "long words " * 60_000), (7, "same"), (7, "same"), (None, "no id"), (8, "  😀 中文 "), (4, "y" * 5000)]
 
 
+#: Made up for the test: texts that hold the vocabulary's added tokens.
+ADDED = [(1, "<|endoftext|>"), (2, "plain Words, before"), (3, "One word<|endoftext|>, more."), (4, "<|startoftext|>Hello <|ENDOFTEXT|> you"),
+         (5, "x <|startoftext|> y <|endoftext|>"), (6, "plain words, after")]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_ids_equal_the_tokenizer_on_whole_texts(spark, tmp_path, vocabulary):
-    write_token_files(docs_frame(spark, ROWS), f"{tmp_path}/ids", vocabulary, end_id=1)
+@pytest.mark.parametrize("rows", [ROWS, ADDED])
+def test_ids_equal_the_tokenizer_on_whole_texts(spark, tmp_path, vocabulary, rows):
+    write_token_files(docs_frame(spark, rows), f"{tmp_path}/ids", vocabulary, end_id=1)
     found = [tuple(r) for r in token_digests(spark, f"{tmp_path}/ids").orderBy("start").collect()]
     tokenizer, wanted, start = Tokenizer.from_file(vocabulary), [], 0
-    for i, text in sorted(ROWS, key=lambda r: (r[0] is not None, r[0])):
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         wanted.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
