@@ -21,8 +21,9 @@ from sitrep.operators.latest import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without documents whose chance of good quality is below 0.3."""
     scores = quality_scores(docs, read_table(spark, root, "labels"), F.lit(True))
-    poor = materialize(scores.where("score < 0.3").select(F.col("doc_id").alias("_poor")).distinct(), "poor")
-    return docs.join(bounded_broadcast(poor, 500_000), docs["doc_id"].eqNullSafe(F.col("_poor")), "left_anti")
+    poor = materialize(scores.where("score < 0.3").select(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key")).distinct(), "poor")
+    return docs.join(bounded_broadcast(poor, 500_000),
+                     (F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_key")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

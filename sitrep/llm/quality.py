@@ -121,7 +121,8 @@ class Network:
 
 def quality_scores(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
                    most_rows: int = 5000, most_bytes: int = 100_000) -> DataFrame:
-    """``score`` (0 to 1, higher: ``quality`` 1 is likelier) of every whole text.
+    """``score`` (0 to 1, higher: ``quality`` 1 is likelier) of every whole text,
+    with ``doc_key``, a hash of id and text that tells texts under one id apart.
 
     The model is fitted on the driver on at most ``most_rows`` labelled rows
     where ``trains`` (over columns of ``docs``) holds, chosen by a hash of the id
@@ -146,10 +147,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: Column, id_col: s
             texts = text_bytes(batch.column(1))
             found = (network.chances(np.array([vectors.pool(t) for t in texts]).reshape(len(texts), 2 * _SIZE + 2))
                      if network else np.full(len(texts), rest))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())],
+                                             names=["id", "doc_key", "score"])
 
     kind = dict(docs.dtypes)[id_col]
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, f"id {kind}, score double")
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc_key"))
+            .mapInArrow(score, f"id {kind}, doc_key long, score double")
             .withColumnRenamed("id", id_col))
 
 

@@ -20,3 +20,14 @@ def test_columns_and_odd_rows_pass_through(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, f"{data_dir}/sf0.001").columns == docs.columns
         assert stage(spark, docs.limit(0), f"{data_dir}/sf0.001").count() == 0
+
+
+def test_a_poor_text_takes_no_other_text_with_it(spark, data_dir):
+    """A clean and a poor document without an id, and two under one id."""
+    root = f"{data_dir}/sf0.01"
+    docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    texts = {q: [r.text for r in docs.join(labels.where(f"quality = {q}"), "doc_id").orderBy("doc_id").limit(2).collect()] for q in (0, 1)}
+    rows = docs.limit(1).drop("doc_id", "text").crossJoin(spark.createDataFrame(
+        [(i, texts[q][k]) for k, i in enumerate((None, -1)) for q in (0, 1)], "doc_id long, text string")).select(docs.columns)
+    kept = corpus_pipeline.keep_good_quality(spark, docs.unionByName(rows), root).where("doc_id IS NULL OR doc_id = -1").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, texts[1][0]), (-1, texts[1][1])}
