@@ -3,7 +3,9 @@
 A node's density is its characters per tag, less what stands in links.  The
 node whose children have the largest sum of densities holds the article; the
 least density on the way from it to the body is the threshold for what else
-beside that way belongs to the text."""
+beside that way belongs to the text.  Where no element says that it is the
+article, sections beside that way whose text is mostly outside links belong to
+it too, however short they are."""
 
 from __future__ import annotations
 
@@ -26,6 +28,8 @@ _RAW = frozenset("script style textarea title noscript iframe xmp".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks that belong to the text whole or not at all.
+_WHOLE = _INLINE | _HEADINGS | frozenset("p li ul ol dl table pre".split())
 #: Elements and roles that never hold main text.
 _OTHER = _RAW | frozenset("head nav header footer aside form button select option menu template svg canvas object "
                           "audio video dialog".split())
@@ -129,6 +133,7 @@ class _Page:
         for node in range(size - 1, 0, -1):
             for total in (chars, linked, tags, links):
                 total[self.parents[node]] += total[node]
+        self.plain = [c > 2 * lc for c, lc in zip(chars, linked)]  # mostly outside links
         share = linked[0] / max(chars[0], 1)
         out = []
         for c, lc, t, lt in zip(chars, linked, tags, links):
@@ -154,11 +159,17 @@ class _Page:
         for k in range(best, self.ends[best] + 1):
             keep[k] = True
         above = set(path[1:])
+        mixed = set()  # mostly links, yet sections of the article may stand among them
         for node in range(1, len(density)):  # what stands beside the way to the body
-            if not keep[node] and node not in above and (
-                    keep[self.parents[node]] or self.parents[node] in above
-                    and (density[node] >= least or self.tags[node] in _HEADINGS)):
+            parent = self.parents[node]
+            if keep[node] or node in above:
+                continue
+            if keep[parent] or parent in above and (density[node] >= least or self.tags[node] in _HEADINGS):
                 keep[node] = True
+            elif not whole and (parent in above or parent in mixed):
+                keep[node] = self.plain[node]
+                if not keep[node] and self.tags[node] not in _WHOLE:
+                    mixed.add(node)
         for node in above:
             keep[node] = True  # text of its own, outside any child
         return " ".join(" ".join("".join(" " if text is None else text for node, text in self.pieces

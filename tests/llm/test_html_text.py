@@ -22,6 +22,18 @@ def test_main_text(html, wanted):
     assert main_text(html) == wanted
 
 
+LINKS = "<ul>" + "<li><a href=x>Another page to read</a>" * 40 + "</ul>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<div><div>{f'<p>{WORDS * 9}' * 6}</div><div><p>{WORDS * 9}</div></div>",
+    f"<div><div><p>Short start.</div><div>{f'<p>{WORDS * 9}' * 6}</div>{LINKS}<div><h2>End</h2><p>{WORDS}</div><div>Bye.</div></div>",
+    f"<div><div>{f'<p>{WORDS}' * 6}</div></div><div>{LINKS}<div><p>With <a href=x>a link</a>, {WORDS}</div></div><div><p>Last.</div>",
+])
+def test_articles_split_over_plain_sections_stay_whole(html):
+    assert main_text(html) == main_text(f"<article>{html.replace(LINKS, '')}</article>")
+
+
 def test_pages_hold_the_whole_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     html = {r.page_id: r.html for r in pages.collect()}
