@@ -1,10 +1,14 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
-Text is segmented by byte-pair merges of a given vocabulary.  Each candidate
-merge is skipped if a keyed hash says so; the key is the seed, the document's
-variant, the word and the candidate's place, so a run can be repeated exactly
-while words are cut differently from one document to the next.  Whatever is
-skipped, the pieces spell the text."""
+Text is segmented by byte-pair merges of a given vocabulary.  Each merge that a
+word would make is refused by chance; the draw's key is the seed, the document
+and the word's position in it, so a run can be repeated exactly while every
+occurrence of a word is cut on its own.  Whatever is refused, the pieces spell
+the text.
+
+What a word becomes once certain merges are refused doesn't depend on the draw.
+These outcomes are kept as a tree: a node lists the merges made if no more are
+refused, and has a child for each of them, where that one is refused."""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,27 @@ from pyspark.sql import functions as F
 from sitrep.llm.common import mix, read_table, text_bytes
 from sitrep.llm.token_files import _Places
 
-_VARIANTS = 4
-_MOST_UNITS = 1_000_000
+_MOST_NODES = 1_000_000
+#: Characters of the longest words with a tree; longer ones are segmented at each occurrence.
+_LONGEST = 64
 #: Pieces never cross the start of a run of spaces or a line's end.
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
 
 
+class _Grown:
+    """An array with room for more values at its end."""
+
+    def __init__(self, kind: type):
+        self.all, self.size = np.empty(1024, kind), 0
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.all):
+            self.all = np.concatenate([self.all[:self.size], np.empty(2 * end - self.size, self.all.dtype)])
+        self.all[self.size:end] = values
+        self.size = end
+
+
 class Pieces:
     """A vocabulary and the segmentations found so far."""
 
@@ -34,7 +54,7 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
         given = SentencePieceProcessor(model_proto=model)
         self.size, self.dropout = given.get_piece_size(), dropout
-        self.seeds = mix(mix(np.array([seed % (1 << 64)], np.uint64)) + np.arange(_VARIANTS, dtype=np.uint64))
+        self.seed = mix(np.array([seed % (1 << 64)], np.uint64))
         names = [given.id_to_piece(i) for i in range(self.size)]
         plain = {p: i for i, p in enumerate(names)
                  if not (given.is_byte(i) or given.is_control(i) or given.is_unknown(i) or given.is_unused(i))}
@@ -59,41 +79,51 @@ class Pieces:
         self.clear()
 
     def clear(self) -> None:
-        self.places = [_Places() for _ in range(_VARIANTS)]
-        self.starts, self.counts = [np.empty(0, np.int64) for _ in self.places], [np.empty(0, np.int64) for _ in self.places]
-        self.ids = np.empty(0, np.int32)
+        self.places, self.words = _Places(), []
+        self.roots = _Grown(np.int64)  # by word: its node without refusals, -1 for long words
+        self.ids = _Grown(np.int32)
+        self.merges, self.children = _Grown(np.int64), _Grown(np.int64)  # of all nodes in a row
+        # By node: its ids, its merges after the last refusal, the merges before that, its word, parent and refused merge.
+        self.starts, self.counts, self.first, self.turns, self.before, self.word, self.parents, self.refused = (
+            _Grown(np.int64) for _ in range(8))
 
-    def segment(self, units: list[str], variant: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all units in a row, and the count of each.
+    def segment(self, units: list[str], refused: np.ndarray | None = None, keys: np.ndarray | None = None):
+        """The pieces of all units in a row, the count of each, the merges made in
+        a row, and their count.
 
         The agenda of every unit is worked off side by side: in each turn each
-        unit makes its best merge, the leftmost of equals."""
+        unit makes its best merge, the leftmost of equals.  ``refused`` has
+        sorted merges that are not made; with ``keys`` (one a unit), merges are
+        refused by chance."""
         chars = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
         first = np.cumsum(lengths) - lengths
         at, unit, piece = np.arange(len(chars)), np.repeat(np.arange(len(units)), lengths), self.of_char[chars]
-        inside = (at - first[unit]).astype(np.uint64)
-        key = mix(np.add.reduceat(mix(chars.astype(np.uint64) + (inside << np.uint64(32))), first)
-                  ^ self.seeds[variant])
-        done = []
+        inside = at - first[unit]
+        done, made = [], []
         while len(at):
             pair = piece[:-1] * self.size + piece[1:]
             found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
             can = np.flatnonzero((self.keys[found] == pair) & (unit[:-1] == unit[1:]) & (piece[:-1] >= 0) & (piece[1:] >= 0))
             result = self.merged[found[can]]
-            if self.dropout:
-                drawn = mix(key[unit[can]] + inside[can] * np.uint64(0x9E3779B1) + (inside[can + 1] << np.uint64(24))
-                            + (result.astype(np.uint64) << np.uint64(44)))
+            if keys is not None:
+                drawn = mix(keys[unit[can]] + inside[can].astype(np.uint64) * np.uint64(0x9E3779B1)
+                            + (inside[can + 1].astype(np.uint64) << np.uint64(24)) + (result.astype(np.uint64) << np.uint64(44)))
                 stays = (drawn >> np.uint64(11)) * 2.0 ** -53 >= self.dropout
                 can, result = can[stays], result[stays]
+            elif refused is not None:
+                merge = self._merge(unit[can], inside[can], inside[can + 1], result)
+                stays = refused[np.minimum(np.searchsorted(refused, merge), len(refused) - 1)] != merge
+                can, result = can[stays], result[stays]
             open_ = np.zeros(len(units), bool)
             open_[unit[can]] = True
+            left = np.ones(len(at), bool)
             if len(can):
                 starts = np.flatnonzero(np.append(True, np.diff(unit[can]) > 0))
                 best = np.minimum.reduceat((self.rank[result] << 32) | np.arange(len(can)), starts) & 0xFFFFFFFF
+                if keys is None:
+                    made.append(self._merge(unit[can[best]], inside[can[best]], inside[can[best] + 1], result[best]))
                 piece[can[best]] = result[best]
-            left = np.ones(len(at), bool)
-            if len(can):
                 left[can[best] + 1] = False
             going = open_[unit]
             done.append((at[left & ~going], piece[left & ~going], unit[left & ~going]))
@@ -108,28 +138,85 @@ class Pieces:
             wide = np.repeat(piece < 0, times)
             piece, unit = np.repeat(piece, times), np.repeat(unit, times)
             piece[wide] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
-        return piece.astype(np.int32), np.bincount(unit, minlength=len(units))
+        made = np.concatenate([np.empty(0, np.int64), *made])
+        by = made >> 32
+        return (piece.astype(np.int32), np.bincount(unit, minlength=len(units)),
+                made[np.argsort(by, kind="stable")] & 0xFFFFFFFF, np.bincount(by, minlength=len(units)))
+
+    @staticmethod
+    def _merge(unit: np.ndarray, left: np.ndarray, right: np.ndarray, result: np.ndarray) -> np.ndarray:
+        """One number for a merge in a unit of up to _LONGEST characters."""
+        return (unit << 32) | (left << 26) | (right << 20) | result
+
+    def _grow(self, words: np.ndarray, parents: np.ndarray, refused: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """New nodes of these words, below ``parents`` (-1: none)."""
+        barred, unit, node, merge = [np.empty(0, np.int64)], np.arange(len(words)), parents, refused
+        while len(unit := unit[some := node >= 0]):  # what the line of parents refused holds on
+            barred.append((unit << 32) | merge[some])
+            node = node[some]
+            merge, node = self.refused.all[node], self.parents.all[node]
+        barred = np.sort(np.concatenate(barred))
+        ids, counts, merges, turns = self.segment([self.words[w] for w in words.tolist()], barred if len(barred) else None)
+        begin = np.cumsum(turns) - turns
+        later = np.arange(len(merges)) - np.repeat(begin, turns) >= np.repeat(before, turns)
+        turns = turns - before
+        nodes = self.counts.size + np.arange(len(words))
+        for column, values in ((self.starts, self.ids.size + np.cumsum(counts) - counts), (self.counts, counts),
+                               (self.first, self.merges.size + np.cumsum(turns) - turns), (self.turns, turns), (self.before, before),
+                               (self.word, words), (self.parents, parents), (self.refused, refused), (self.ids, ids),
+                               (self.merges, merges[later]), (self.children, np.full(later.sum(), -1))):
+            column.add(values)
+        return nodes
 
-    def encode_all(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
-        """The pieces of each text; units that are new are segmented together."""
-        if sum(map(len, self.places)) > _MOST_UNITS:
+    def _below(self, merges: np.ndarray) -> np.ndarray:
+        """The nodes where these merges (places in ``merges``) are refused."""
+        new = np.unique(merges[self.children.all[merges] < 0])
+        if len(new):
+            parents = np.searchsorted(self.first.all[:self.first.size], new, "right") - 1
+            self.children.all[new] = self._grow(self.word.all[parents], parents, self.merges.all[new],
+                                                self.before.all[parents] + new - self.first.all[parents])
+        return self.children.all[merges]
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """The pieces of each text, cut by its key; what is new is segmented together."""
+        if self.counts.size > _MOST_NODES:
             self.clear()
-        at = [np.array(list(map(self.places[v].__getitem__, _UNIT.findall(" " + t) if t else ())), np.int64)
-              for t, v in zip(texts, variants)]
-        for variant, known in enumerate(self.places):
-            if known.new:
-                ids, counts = self.segment(known.new, variant)
-                self.starts[variant] = np.concatenate([self.starts[variant], len(self.ids) + np.cumsum(counts) - counts])
-                self.counts[variant] = np.concatenate([self.counts[variant], counts])
-                self.ids, known.new = np.concatenate([self.ids, ids]), []
-        return [self._flat(places, v) for places, v in zip(at, variants)]
-
-    def _flat(self, places: np.ndarray, variant: int) -> np.ndarray:
-        counts = self.counts[variant][places]
-        return self.ids[np.repeat(self.starts[variant][places] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        return self.encode_all([text], [variant])[0]
+        units = [_UNIT.findall(" " + t) if t else [] for t in texts]
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        units = list(chain.from_iterable(units))
+        words = np.fromiter(map(self.places.__getitem__, units), np.int64, len(units))
+        if new := self.places.new:
+            self.words += new
+            short = np.fromiter(map(len, new), np.int64, len(new)) <= _LONGEST
+            roots, some = np.full(len(new), -1), self.roots.size + np.flatnonzero(short)
+            none = np.full(len(some), -1)
+            if len(some):
+                roots[short] = self._grow(some, none, none, np.zeros(len(some), np.int64))
+            self.roots.add(roots)
+            self.places.new = []
+        node, ends = self.roots.all[words], np.cumsum(lengths)
+        draws = mix(np.repeat(mix(np.array([k % (1 << 64) for k in keys], np.uint64) ^ self.seed), lengths)
+                    + (np.arange(len(words)) - np.repeat(ends - lengths, lengths)).astype(np.uint64))
+        long = np.flatnonzero(node < 0)
+        at, draw = np.flatnonzero(node >= 0), draws[node >= 0]
+        while self.dropout and len(at):
+            draw = mix(draw + np.uint64(0x9E3779B97F4A7C15))
+            with np.errstate(divide="ignore"):  # the number of merges made until one is refused
+                made = np.floor(np.log(((draw >> np.uint64(12)) + 0.5) * 2.0 ** -52) / np.log1p(-self.dropout))
+            hit = made < self.turns.all[node[at]]
+            at, draw, made = at[hit], draw[hit], made[hit].astype(np.int64)
+            if len(at):
+                node[at] = self._below(self.first.all[node[at]] + made)
+        counts, starts, ids = self.counts.all[node], self.starts.all[node], self.ids.all
+        if len(long):
+            more, times, *_ = self.segment([units[k] for k in long.tolist()], keys=draws[long])
+            counts[long], starts[long] = times, self.ids.size + np.cumsum(times) - times
+            ids = np.concatenate([ids[:self.ids.size], more])
+        flat = ids[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        return np.split(flat, np.concatenate([[0], np.cumsum(counts)])[ends[:-1]])
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        return self.encode_all([text], [key])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:].decode()
@@ -146,8 +233,8 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
     """The id, ``ids`` (pieces of the whole text), ``n_pieces`` and ``lossless``
     (whether they decode to the very text) of every document.
 
-    NULL and empty texts have no pieces.  Documents with equal ids are cut
-    alike; NULL ids and repeated rows are encoded like any other row.  Other
+    NULL and empty texts have no pieces.  Rows with equal id and text are cut
+    alike, all others on their own; NULL ids are encoded like any other.  Other
     columns are not read."""
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -164,8 +251,8 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
                     [batch.column(0)[at:at + 500], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
                      pa.array(np.diff(ends)), pa.array(same)], names=["id", "ids", "n_pieces", "lossless"])
 
-    variant = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(_VARIANTS)).cast("int")
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), variant.alias("variant"))
+    key = F.xxhash64(id_col, text_col)
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), key.alias("key"))
             .mapInArrow(encode, f"id {dict(docs.dtypes)[id_col]}, ids array<int>, n_pieces int, lossless boolean")
             .withColumnRenamed("id", id_col))
 

@@ -1,6 +1,10 @@
+from collections import Counter
+
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from sitrep.llm.common import mix
 from sitrep.llm.pieces import Pieces, decode_pieces, encode_pieces, model_path
 from tests.llm.rows import docs_frame
 
@@ -32,6 +36,30 @@ def test_dropout_varies_repeats_and_loses_nothing(model):
     assert len(whole.encode("abc def")) == 8
 
 
+def cuts_of(own, ids, size):
+    """How often each segmentation of a word of ``size`` letters stands in a row of its pieces."""
+    found, cut = Counter(), []
+    for piece in ids.tolist():
+        cut.append(own.spelled[piece])
+        if len(b"".join(cut)) == size:
+            found[tuple(cut)] += 1
+            cut = []
+    assert not cut and len({b"".join(c) for c in found}) == 1
+    return found
+
+
+@pytest.mark.parametrize("word, n, least", [(" the", 4000, 4), (" overall", 4000, 8), (" " + "abcdefgh" * 12, 40, 30)])
+def test_every_occurrence_is_cut_on_its_own(model, word, n, least):
+    """As often in each way as when every occurrence is segmented from its letters."""
+    own = Pieces(model, 0.1, 1)
+    one, two = own.encode_all([(word * n)[1:]] * 2, [5, 6])
+    assert one.tolist() != two.tolist()
+    found = cuts_of(own, one, len(word))
+    wanted = cuts_of(own, own.segment([word] * n, keys=mix(np.arange(n, dtype=np.uint64)))[0], len(word))
+    assert len(found) >= least
+    assert all(abs(found[c] - wanted[c]) < 0.03 * n + 2 for c in found | wanted)
+
+
 def test_round_trip_of_a_table(spark):
     rows = [*enumerate(TEXTS), (50, None), (None, "no id"), (7, TEXTS[7]), (60, "long words " * 30_000)]
     found = encode_pieces(docs_frame(spark, rows), model_path())
