@@ -47,6 +47,30 @@ class _Grown:
         self.size = end
 
 
+class _Finder:
+    """Finds numbers among ``keys`` by hash; what shares a slot goes to the next table."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.tables, self.shift = keys, [], np.uint64(61 - len(keys).bit_length())
+        left = np.arange(len(keys), dtype=np.int32)
+        while len(left) or not self.tables:
+            table, slots = np.zeros(1 << (64 - int(self.shift)), np.int32), self._slots(keys[left], len(self.tables))
+            table[slots] = left
+            self.tables.append(table)
+            left = left[table[slots] != left]
+
+    def _slots(self, numbers: np.ndarray, level: int) -> np.ndarray:
+        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 0x5851F42D4C957F2E * level & 0xFFFFFFFFFFFFFFFF)) >> self.shift
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        """The place of each number in ``keys``, any place for those not there."""
+        found = self.tables[0][self._slots(numbers, 0)]
+        for level, table in enumerate(self.tables[1:], 1):
+            other = np.flatnonzero(self.keys[found] != numbers)
+            found[other] = table[self._slots(numbers[other], level)]
+        return found
+
+
 class Pieces:
     """A vocabulary and the segmentations found so far."""
 
@@ -74,6 +98,7 @@ class Pieces:
         merges = {plain[p[:k]] * self.size + plain[p[k:]]: i for p, i in plain.items() for k in range(1, len(p))
                   if p[:k] in plain and p[k:] in plain}
         self.keys = np.array(sorted(merges), np.int64)
+        self.finder = _Finder(self.keys)
         self.merged = np.array([merges[k] for k in self.keys.tolist()], np.int64)
         self.rank = np.unique([-given.get_score(i) for i in range(self.size)], return_inverse=True)[1]
         self.clear()
@@ -103,7 +128,7 @@ class Pieces:
         done, made = [], []
         while len(at):
             pair = piece[:-1] * self.size + piece[1:]
-            found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+            found = self.finder.places(pair)
             can = np.flatnonzero((self.keys[found] == pair) & (unit[:-1] == unit[1:]) & (piece[:-1] >= 0) & (piece[1:] >= 0))
             result = self.merged[found[can]]
             if keys is not None:
