@@ -26,8 +26,9 @@ from sitrep.llm.common import bounded_broadcast, read_table, text_bytes
 from sitrep.operators.latest import materialize
 
 _BITS = 1 << 24       # of a bit map
-_TOKENS = 4_000_000   # counted at once in a task, a single longer text aside
-_WORDS = 500_000      # distinct ones, likewise
+_TOKENS = 1_000_000   # counted at once in a task, a single longer text aside
+_WORDS = 250_000      # distinct ones, likewise
+_PART = 50_000        # phrases handed on at once
 _END = b"\xff"        # between pieces; stands in no UTF-8 text
 #: Marks that end a piece become line ends, tabs become blanks.
 _PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -62,24 +63,36 @@ class _Chunk:
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         self.size += len(words)
 
-    def phrases(self, size: int, lang: bytes, open_: dict[str, np.ndarray]) -> tuple[list[bytes], np.ndarray]:
-        """The phrases of ``size`` words that are still open, and how often they occur."""
+    def phrases(self, size: int, lang: bytes, open_: dict[str, np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """The phrases of ``size`` words that are still open and how often they occur, part by part."""
         ids, words = np.concatenate(self.texts), list(self.numbers)
         if size == 1:
-            return words[1:], np.bincount(ids, minlength=len(words))[1:]
+            times = np.bincount(ids, minlength=len(words))
+            yield from ((words[k:k + _PART], times[k:k + _PART]) for k in range(1, len(words), _PART))
+            return
         known = _known(open_["words"], lang, words)
         known[0] = False
         at = np.flatnonzero(known[ids[:-1]] & known[ids[1:]])
         pairs, place, times = np.unique(ids[at] * len(words) + ids[at + 1], return_inverse=True, return_counts=True)
-        names = [words[p // len(words)] + b" " + words[p % len(words)] for p in pairs.tolist()]
+
+        def names(k: int) -> list[bytes]:
+            return [words[p // len(words)] + b" " + words[p % len(words)] for p in pairs[k:k + _PART].tolist()]
         if size == 2:
-            return names, times
-        frequent, grows, asks = (_known(open_[k], lang, names) for k in ("pairs", "prefixes", "suffixes"))
+            yield from ((names(k), times[k:k + _PART]) for k in range(0, len(pairs), _PART))
+            return
+        frequent, grows, asks = flags = np.zeros((3, len(pairs)), bool)
+        for k in range(0, len(pairs), _PART):
+            part = names(k)
+            for flag, bits in zip(flags, ("pairs", "prefixes", "suffixes")):
+                flag[k:k + _PART] = _known(open_[bits], lang, part)
         near = np.flatnonzero(np.diff(at) == 1)  # pairs that overlap in a word
         a, b = place[near], place[near + 1]
         chosen = frequent[a] & frequent[b] & (grows[a] | asks[b])
         triples, times = np.unique(a[chosen] * len(words) + ids[at[near[chosen]] + 2], return_counts=True)
-        return [names[t // len(words)] + b" " + words[t % len(words)] for t in triples.tolist()], times
+        for k in range(0, len(triples), _PART):
+            first, last = np.divmod(triples[k:k + _PART], len(words))
+            yield [b" ".join((words[p // len(words)], words[p % len(words)], words[z]))
+                   for p, z in zip(pairs[first].tolist(), last.tolist())], times[k:k + _PART]
 
 
 def _counts(texts: DataFrame, size: int, least: int = 1, **bit_maps: np.ndarray) -> DataFrame:
@@ -91,11 +104,10 @@ def _counts(texts: DataFrame, size: int, least: int = 1, **bit_maps: np.ndarray)
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, chunk in chunks.items():
-                names, times = chunk.phrases(size, lang, open_.value)
-                for at in range(0, len(names), 100_000):
-                    part = pa.array(names[at:at + 100_000], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.decode()] * len(part), pa.string()), part,
-                                                      pa.array(times[at:at + 100_000], pa.int64())], names=["lang", "phrase", "a"])
+                for names, times in chunk.phrases(size, lang, open_.value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang.decode()] * len(names), pa.string()), pa.array(names, pa.binary()).cast(pa.string()),
+                         pa.array(times, pa.int64())], names=["lang", "phrase", "a"])
             chunks.clear()
         for batch in batches:
             for lang, text in zip(text_bytes(batch.column(0)), text_bytes(batch.column(1))):
