@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitrep.llm.common import bounded_broadcast, mix, read_table, text_bytes
@@ -26,7 +26,7 @@ from sitrep.operators.latest import materialize
 _WORD = 16             # bytes of an anchor
 _BLOCK = 1 << 20       # bytes worked off at once
 _INDEX = 2_000_000     # bytes of an index, roughly
-_SURROUNDINGS = 2_000  # of one anchor in an index
+_SURROUNDINGS = 500    # of one anchor in an index
 _PLACES = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -58,6 +58,7 @@ class RunLengthIndex:
     def __init__(self, texts: list[bytes]):
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.ends = np.cumsum(sizes + 1) - 1
+        self.end_of = np.repeat(self.ends, sizes + 1).astype(np.int32)
         self.starts = self.ends - sizes
         joined = b"\xff".join([*texts, b"\xff" * 8])  # stands in no UTF-8 text
         n = self.size = int(self.ends[-1]) + 1
@@ -71,29 +72,29 @@ class RunLengthIndex:
         """Suffixes in order, and their ranks by the first 8, 16, 32, ... bytes;
         only those still equal to others are sorted again."""
         n, width, ranks = self.size, 8, []
-        order = np.argsort(self.eight)
-        key, open_, rank = self.eight[order], np.arange(n), np.full(n + 1, -1, np.int64)
+        order = np.argsort(self.eight).astype(np.int32)
+        key, open_, rank = self.eight[order], np.arange(n, dtype=np.int32), np.full(n + 1, -1, np.int32)
         while True:
             new = np.concatenate([[True], key[1:] != key[:-1]])
             rank[order[open_]] = np.maximum.accumulate(np.where(new, open_, 0))
-            ranks.append(rank.astype(np.int32))
+            ranks.append(rank.copy())
             equal = ~(new & np.append(new[1:], True))
             open_ = open_[equal]
             if width > longest or not len(open_):
                 return order, ranks
             places = order[open_]
-            key = rank[places] << 32 | rank[np.minimum(places + width, n)] + 1
+            key = rank[places].astype(np.int64) << 32 | rank[np.minimum(places + width, n)] + 1
             by = np.argsort(key)
             order[open_], key = places[by], key[by]
             width *= 2
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common before their texts end."""
-        most = np.minimum(self.ends[np.searchsorted(self.ends, a)] - a, self.ends[np.searchsorted(self.ends, b)] - b)
-        same = np.zeros(len(a), np.int64)
+        most = np.minimum(self.end_of[a] - a, self.end_of[b] - b)
+        same = np.zeros(len(a), np.int32)
         for k in reversed(range(len(self.ranks))):
             x, y = np.minimum(a + same, self.size), np.minimum(b + same, self.size)
-            same += (self.ranks[k][x] == self.ranks[k][y]) * (8 << k)
+            same += (self.ranks[k][x] == self.ranks[k][y]) * np.int32(8 << k)
         x, y = (self.eight[np.minimum(p + same, self.size - 1)] for p in (a, b))
         for k in range(1, 8):
             same += x >> np.uint64(64 - 8 * k) == y >> np.uint64(64 - 8 * k)
@@ -177,8 +178,11 @@ def _by_hash(pieces: DataFrame, length: int) -> DataFrame:
     """The same for anchors with more surroundings than an index takes: their windows are counted by hash."""
     windows = pieces.where("windows IS NOT NULL").select("anchor", "around", "copies", F.posexplode("windows").alias("at", "window"))
     again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("c")).where("c > 1").select("anchor", "window")
-    place = F.struct(F.col("at").cast("long").alias("start"), (F.col("at") + length).cast("long").alias("end"))
-    return windows.join(again, ["anchor", "window"]).groupBy("anchor", "around").agg(F.collect_list(place).alias("places"))
+    # Neighbours differ from their number by the same, and make one place.
+    number = F.row_number().over(Window.partitionBy("anchor", "around").orderBy("at"))
+    place = F.struct(F.min("at").cast("long").alias("start"), (F.max("at") + length).cast("long").alias("end"))
+    return (windows.join(again, ["anchor", "window"]).withColumn("from", F.col("at") - number).groupBy("anchor", "around", "from")
+            .agg(place.alias("place")).groupBy("anchor", "around").agg(F.collect_list("place").alias("places")))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
