@@ -230,11 +230,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group left, all columns as they were."""
-    dropped = (near_duplicates(docs, words, percent, id_col, text_col).where("NOT kept")
-               .select(F.col(id_col).alias("_dropped")).distinct())
-    return docs.join(bounded_broadcast(materialize(dropped, "dropped"), 500_000),
-                     docs[id_col] == F.col("_dropped"), "left_anti")
+    """``docs`` with one document of each group left, all columns as they were.
+
+    A document is a text with its id: texts that share an id are compared and
+    dropped each on its own, NULL ids included.  Repeated rows stay or go
+    together.  NULL texts and those without words are like no other and stay."""
+    key = F.xxhash64(F.col(id_col).isNull(), id_col, text_col)
+    found = near_duplicates(docs.select(key.alias("key"), text_col), words, percent, "key", text_col)
+    dropped = found.where("NOT kept").select(F.col("key").alias("_dropped")).distinct()
+    return docs.join(bounded_broadcast(materialize(dropped, "dropped"), 500_000), key == F.col("_dropped"), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

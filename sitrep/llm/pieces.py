@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitrep.llm.common import mix, read_table, text_bytes
-from sitrep.llm.token_files import _Places
+from sitrep.llm.token_files import _Places, held_bytes
 
-_MOST_NODES = 1_000_000
+#: Bytes that a worker keeps of words seen before.
+_MOST_BYTES = 64 << 20
 #: Characters of the longest words with a tree; longer ones are segmented at each occurrence.
 _LONGEST = 64
 #: Pieces never cross the start of a run of spaces or a line's end.
@@ -112,6 +113,10 @@ class Pieces:
         self.starts, self.counts, self.first, self.turns, self.before, self.word, self.parents, self.refused = (
             _Grown(np.int64) for _ in range(8))
 
+    def held(self) -> int:
+        """Bytes of all words and nodes, roughly."""
+        return held_bytes(self.places) + sum(x.all.nbytes for x in vars(self).values() if isinstance(x, _Grown))
+
     def segment(self, units: list[str], refused: np.ndarray | None = None, keys: np.ndarray | None = None):
         """The pieces of all units in a row, the count of each, the merges made in
         a row, and their count.
@@ -204,7 +209,7 @@ class Pieces:
 
     def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """The pieces of each text, cut by its key; what is new is segmented together."""
-        if self.counts.size > _MOST_NODES:
+        if self.held() > _MOST_BYTES:
             self.clear()
         units = [_UNIT.findall(" " + t) if t else [] for t in texts]
         lengths = np.fromiter(map(len, units), np.int64, len(units))

@@ -7,6 +7,7 @@ are read in parallel."""
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,8 @@ from sitrep.llm.common import read_table, running_total, text_bytes
 from sitrep.operators.latest import materialize
 from sitrep.session import work_dir
 
-_MOST_WORDS = 1_500_000
+#: Bytes that a worker keeps of words seen before.
+_MOST_BYTES = 128 << 20
 _MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -38,6 +40,11 @@ class _Places(dict):
         return place
 
 
+def held_bytes(places: dict) -> int:
+    """Bytes of a table of words, each taken as long as most are."""
+    return sys.getsizeof(places) + 96 * len(places)
+
+
 class WordCache:
     """Token ids of words, kept between batches.
 
@@ -90,7 +97,7 @@ class WordCache:
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and the count of each text."""
-        if len(self.places) > _MOST_WORDS:
+        if held_bytes(self.places) + self.ids.nbytes + self.starts.nbytes + self.counts.nbytes > _MOST_BYTES:
             self.clear()
         lower = [x.lower() for x in texts]  # the vocabulary has lower case only
         whole = [k for k, x in enumerate(lower) if any(t in x for t in self.added)]

@@ -64,10 +64,20 @@ def test_odd_ids_and_rows(spark):
     assert sorted(map(tuple, found), key=str) == [(1, 1, 1, True), (3, 1, 1, False), (3, 1, 1, False), (None, 1, None, True)]
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted((r.doc_id for r in left.collect()), key=str) == [1, None]
+    assert len({r.text.lower() for r in left.collect()}) == len({r.doc_id for r in left.collect()}) == 1
     assert near_duplicates(docs_frame(spark, [])).count() == 0
 
 
+def test_a_near_copy_takes_no_other_text_with_it(spark):
+    """Unrelated texts under the id of a near copy, and without an id."""
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (2, text + " end"), (2, "nothing like it at all"), (1, "nor is this one here"), (None, text + " fin"),
+            (None, "a text without an id"), (3, None), (3, "")]
+    left = sorted((str(r.doc_id), str(r.text)) for r in drop_near_duplicates(docs_frame(spark, rows)).collect())
+    assert [r for r in left if r[1].startswith("w0")] and len(left) == 6
+    assert {r[1] for r in left if not r[1].startswith("w0")} == {t or str(t) for _, t in rows if not (t or "").startswith("w0")}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
