@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitrep.functions import safe_ratio, to_whole_number
 from sitrep.plans import documents, facilities, lab
 from sitrep.session import work_dir
 from sitrep.sources import schema_of, write_snapshot
-from sitrep.streaming.upsert import (BATCH_COLUMN, empty_target, read_latest, run_to_end,
-                                     start_upsert, stream_register)
+from sitrep.streaming.upsert import (BATCH_COLUMN, read_current, run_to_end, start_upsert,
+                                     stream_register)
 
 
 @dataclass
@@ -62,18 +61,13 @@ def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                available_now: bool = True):
     """Start (or resume) the lab result stream.
 
-    Per batch it writes the changed current results, the changed rows that
-    fail validation (to ``quarantine``) and the change of daily tests and
-    positives per camp (to ``daily_changes``): +1 for each sample's new
-    result, -1 for the result it replaces.  Replaced results are read from
-    the batches before this one only, so a replayed batch writes the same
-    changes again.
+    Per batch it writes the current results of the batch's samples that fail
+    validation (to ``quarantine``) and the change of daily tests and positives
+    per camp (to ``daily_changes``): +1 for each sample's result now, -1 for the
+    one before the batch.  A replayed batch writes the same changes again.
     """
-    raw_schema = schema_of("lab_samples")
-    empty_target(spark, paths.target, raw_schema)
-
-    def derived(changed: DataFrame, batch_id: int) -> None:
-        clean_new = lab.clean_messages(changed)
+    def derived(now: DataFrame, before: DataFrame, batch_id: int) -> None:
+        clean_new = lab.clean_messages(now)
         invalid = clean_new.where(~F.col("is_valid")).withColumn(
             "reason", F.concat_ws("; ",
                                   F.when(F.col("date_of_case_detection").isNull(),
@@ -83,16 +77,8 @@ def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                                          F.lit("unknown laboratory_result"))))
         invalid.write.mode("overwrite").parquet(
             f"{paths.table('quarantine')}/{BATCH_COLUMN}={batch_id}")
-        # The replaced results are looked up among the earlier batches only
-        # within this batch's range of sample ids: two scalars that let the
-        # scan skip the files of other ranges.
-        span = changed.agg(F.min("sample_id").alias("lo"), F.max("sample_id").alias("hi")).first()
-        in_span = F.col("sample_id").between(span["lo"], span["hi"])
-        before = read_latest(spark, paths.target, LAB_KEYS, LAB_ORDER, schema=None,
-                             before_batch=batch_id, key_filter=in_span)
-        replaced = before.join(changed.select(*LAB_KEYS), LAB_KEYS, "left_semi")
         deltas = lab.counted_contributions(clean_new, 1).unionByName(
-            lab.counted_contributions(lab.clean_messages(replaced), -1))
+            lab.counted_contributions(lab.clean_messages(before), -1))
         per_day = deltas.groupBy("camp", "date").agg(F.sum("tests").alias("tests"),
                                                      F.sum("positives").alias("positives"))
         per_day.write.mode("overwrite").parquet(
@@ -104,7 +90,7 @@ def lab_stream(spark: SparkSession, folder: str, paths: StreamPaths,
 
 
 def lab_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    latest = read_latest(spark, paths.target, LAB_KEYS, LAB_ORDER)
+    latest = read_current(spark, paths.target)
     return lab.clean_messages(latest).select(*lab.CLEAN_COLUMNS)
 
 
@@ -150,14 +136,12 @@ def facility_stream(spark: SparkSession, folder: str, paths: StreamPaths,
     form type; the latest by submission time, then submission id, wins."""
     source = _source(spark, folder, "facility_returns", file_glob, max_files_per_trigger)
     source = source.withColumn("uid", to_whole_number("uid")).where(F.col("uid").isNotNull())
-    schema = StructType([f for f in source.schema.fields])
-    empty_target(spark, paths.target, schema)
     return start_upsert(source, FACILITY_KEYS, FACILITY_ORDER, paths.target, paths.checkpoint,
                         available_now=available_now)
 
 
 def facility_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    latest = read_latest(spark, paths.target, FACILITY_KEYS, FACILITY_ORDER)
+    latest = read_current(spark, paths.target)
     return facilities.with_measures(latest).select(*facilities.LATEST_COLUMNS)
 
 
@@ -180,7 +164,6 @@ def documents_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                      available_now: bool = True):
     """Start (or resume) the upsert of document versions keyed by id; the
     latest ``updated_at`` wins, deletions included."""
-    empty_target(spark, paths.target, schema_of("case_documents"))
     source = _source(spark, folder, "case_documents", file_glob, max_files_per_trigger)
     return start_upsert(source, DOC_KEYS, DOC_ORDER, paths.target, paths.checkpoint,
                         available_now=available_now)
@@ -188,7 +171,7 @@ def documents_stream(spark: SparkSession, folder: str, paths: StreamPaths,
 
 def documents_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current documents: a document whose latest version is deleted is gone."""
-    latest = read_latest(spark, paths.target, DOC_KEYS, DOC_ORDER)
+    latest = read_current(spark, paths.target)
     live = latest.where(~F.coalesce(F.col("deleted"), F.lit(False)))
     return documents.flatten_current(live).select(*DOC_STREAM_COLUMNS)
 

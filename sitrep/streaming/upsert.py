@@ -1,18 +1,24 @@
-"""Keyed upsert of a stream into a merge-on-read table.
-
-The newest version of each key is kept by a streaming ``max_by`` aggregation
-in update mode: the state store holds one row per key and survives restarts
-through the checkpoint.  Each micro-batch writes the keys it changed to
-``<target>/batch_id=<n>``; a replayed batch overwrites its own folder, so a
-restart neither loses nor repeats changes.  Older or repeated messages leave
-the stored row as it was (the maximum does not change).
+"""Keyed upsert of a stream into a current table kept in hash buckets.
+
+The table has one row per key, dealt into a fixed number of buckets by a hash
+of the key.  A micro-batch reads the buckets its keys fall into, keeps the
+newest row of each key and writes these buckets anew, as their version of this
+batch; all other buckets are neither read nor written.  A small log says which
+batch wrote which buckets, so a reader finds the last version of each.
+
+Versions are never changed in place: a replayed batch starts from the versions
+before it and writes its own again, and readers see a batch whole or not at all.
+The stream itself keeps no state but its progress.
+
+    <target>/data/batch_id=<n>/bucket=<b>    rows of a bucket after batch n
+    <target>/versions/batch_id=<n>           the buckets that batch n wrote
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,6 +26,7 @@ from pyspark.sql.types import StructType
 from sitrep.operators import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+BUCKETS = 64
 
 
 def stream_register(spark: SparkSession, folder: str, schema: StructType,
@@ -35,34 +42,67 @@ def stream_register(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def _create(spark: SparkSession, target: str, schema: StructType, buckets: int) -> int:
+    """Start an empty table unless there is one; returns its number of buckets,
+    which holds for good."""
+    first = f"{BATCH_COLUMN}=-1"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{target}/data/{first}/bucket=0")
+    spark.createDataFrame([(0, buckets)], "bucket int, buckets int").write.mode("ignore").parquet(f"{target}/versions/{first}")
+    return spark.read.parquet(f"{target}/versions/{first}").first()["buckets"]
+
+
+def read_current(spark: SparkSession, target: str, buckets: Sequence[int] | None = None,
+                 before_batch: int | None = None) -> DataFrame:
+    """The current table, or only some of its buckets, or as it was before a
+    batch.  Only the last version of each bucket is read."""
+    log = spark.read.schema(f"bucket int, buckets int, {BATCH_COLUMN} bigint").parquet(f"{target}/versions")
+    if before_batch is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before_batch)
+    last = {r.bucket: r.version for r in log.groupBy("bucket").agg(F.max(BATCH_COLUMN).alias("version")).collect()}
+    wanted = last if buckets is None else last.keys() & set(buckets)
+    schema = spark.read.parquet(f"{target}/data/{BATCH_COLUMN}=-1/bucket=0").schema
+    paths = [f"{target}/data/{BATCH_COLUMN}={last[b]}/bucket={b}" for b in sorted(wanted)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def upsert(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str], target: str, buckets: int,
+           on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Merge the rows of one batch into the table."""
+    spark, keys = batch.sparkSession, list(keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = latest_per_key(batch, keys, order).persist()  # several actions read it
+    touched = [r.bucket for r in incoming.select(bucket).distinct().collect()]  # at most one row a bucket
+    before = read_current(spark, target, touched, batch_id)
+    merged = latest_per_key(before.unionByName(incoming), keys, order).select("*", bucket)
+    path = f"{target}/data/{BATCH_COLUMN}={batch_id}"
+    # Spark merges small buckets into one task and splits large ones.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    if on_batch is not None and touched:
+        ids = incoming.select(*[F.col(k).alias(f"_{k}") for k in keys])
+
+        def same(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, [rows[k].eqNullSafe(ids[f"_{k}"]) for k in keys], "left_semi")
+        on_batch(same(spark.read.schema(merged.schema).parquet(path).drop("bucket")), same(before), batch_id)
+    (spark.createDataFrame([(b, buckets) for b in touched], "bucket int, buckets int").coalesce(1)
+     .write.mode("overwrite").parquet(f"{target}/versions/{BATCH_COLUMN}={batch_id}"))
+    incoming.unpersist()
+
+
 def start_upsert(source: DataFrame, keys: Sequence[str], order: Sequence[str], target: str,
                  checkpoint: str,
-                 on_batch: Callable[[DataFrame, int], None] | None = None,
+                 on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
                  available_now: bool = True, processing_time: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Start the upsert stream.  ``on_batch(changed, batch_id)`` runs after
-    the changed rows of a batch are written (for derived tables)."""
-    keys, order = list(keys), list(order)
-    payload = [c for c in source.columns if c not in keys]
-    latest = source.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]),
-                 F.struct(*[F.col(c) for c in order])).alias("_latest"))
+                 query_name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the upsert stream.  ``on_batch(now, before, batch_id)`` runs before a
+    batch is published, with the rows of its keys after and before it (for
+    derived tables).  Choose ``buckets`` so that one holds some 100 MB in the
+    end; a table keeps the number it was started with."""
+    buckets = _create(source.sparkSession, target, source.schema, buckets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Several actions read the changed rows; keep them instead of
-        # recomputing the micro-batch for each.
-        changed = batch.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload]).persist()
-        # Files cover disjoint, sorted key ranges, so a later lookup of a few
-        # keys skips files and row groups by their key statistics.
-        (changed.repartitionByRange(*[F.col(k) for k in keys])
-         .sortWithinPartitions(*keys)
-         .write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}"))
-        if on_batch is not None:
-            on_batch(changed, batch_id)
-        changed.unpersist()
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+        upsert(batch, batch_id, keys, order, target, buckets, on_batch)
+
+    writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
@@ -77,31 +117,3 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[str],
-                schema: StructType | None = None,
-                before_batch: int | None = None,
-                key_filter: Column | None = None) -> DataFrame:
-    """The current table: latest row per key over all batch folders (only
-    those before ``before_batch`` when given).  ``key_filter`` is a condition
-    on the keys only (whole keys pass or fail), applied before the latest
-    row is picked, so it reaches the file scan and skips files by their key
-    statistics."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.parquet(target)
-    if before_batch is not None:
-        rows = rows.where(F.col(BATCH_COLUMN) < before_batch)
-    if key_filter is not None:
-        rows = rows.where(key_filter)
-    latest = latest_per_key(rows, keys, [*order, BATCH_COLUMN])
-    return latest.drop(BATCH_COLUMN)
-
-
-def empty_target(spark: SparkSession, target: str, schema: StructType) -> None:
-    """Create an empty batch folder so a target can be read before its first
-    batch arrives."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-        f"{target}/{BATCH_COLUMN}=-1")

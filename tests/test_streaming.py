@@ -10,7 +10,7 @@ import pytest
 
 from sitrep.plans import documents, facilities, lab
 from sitrep.streaming import jobs
-from sitrep.streaming.upsert import run_to_end
+from sitrep.streaming.upsert import _create, read_current, run_to_end, upsert
 from tests.helpers import spark_rows
 
 
@@ -89,3 +89,24 @@ def test_document_stream_drops_deleted(spark, data_dir, tmp_path):
         *jobs.DOC_STREAM_COLUMNS)
     _, want = spark_rows(want_df)
     assert got == want
+
+
+def test_a_batch_reads_and_writes_only_its_buckets(spark, tmp_path):
+    target, schema = str(tmp_path / "table"), "k long, at int, v string"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    assert _create(spark, target, rows().schema, 16) == 16 and read_current(spark, target).count() == 0
+    upsert(rows(*[(k, 1, "first") for k in range(500)]), 0, ["k"], ["at"], target, 16)
+    seen = []
+    late = rows((7, 0, "late"), (8, 2, "newer"), (8, 2, "newer"), (None, 1, "no key"))
+    for _ in range(2):  # the batch is replayed after a crash
+        upsert(late, 1, ["k"], ["at"], target, 16, lambda now, before, n: seen.append(
+            (sorted(map(tuple, now.collect()), key=str), sorted(map(tuple, before.collect())), len(before.inputFiles()))))
+    written = {d for d in os.listdir(f"{target}/data/batch_id=1") if d.startswith("bucket=")}
+    assert 1 < len(written) <= 3 and seen[0] == seen[1]
+    assert seen[0][:2] == ([(7, 1, "first"), (8, 2, "newer"), (None, 1, "no key")], [(7, 1, "first"), (8, 1, "first")])
+    assert seen[0][2] < len(read_current(spark, target).inputFiles()) / 2
+    now = {r.k: r.v for r in read_current(spark, target).collect()}
+    assert len(now) == 501 and now[8] == "newer" and now[7] == "first" and now[None] == "no key"
+    # A batch that came to an end too early is not published yet.
+    assert {r.k: r.v for r in read_current(spark, target, before_batch=1).collect()}[8] == "first"
+    assert _create(spark, target, rows().schema, 99) == 16
