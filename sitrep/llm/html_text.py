@@ -10,6 +10,8 @@ it too, however short they are."""
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -47,9 +49,8 @@ _CLOSES = {tag: (frozenset(ends.split()), frozenset(border.split())) for tags, e
     ("option", "option", "select")] for tag in tags.split()}
 
 
-def _boilerplate(tag: str, attributes: str) -> bool:
-    if tag in _OTHER:
-        return True
+def _marked(tag: str, attributes: str) -> bool:
+    """Whether an element's attributes say that it isn't main text."""
     if tag in ("body", "html", "article", "main"):
         return False
     for name, *values in _NAMED.findall(attributes) if attributes else ():
@@ -61,10 +62,14 @@ def _boilerplate(tag: str, attributes: str) -> bool:
 
 
 class _Page:
-    """A page's nodes in page order; a node's last descendant is ``ends``."""
+    """A page's nodes in page order; a node's last descendant is ``ends``.
+
+    Elements marked as something else are left out, unless the article stands in
+    them: a page's frame may well have a class such as "no-sidebar"."""
 
     def __init__(self, html: str):
         self.tags, self.parents, self.ends, self.pieces = ["body"], [-1], [0], []
+        self.open, marked = Counter(["body"]), set()
         stack, skip, at = [0], None, 0
         while at < len(html):
             found = _TAG.search(html, at)
@@ -99,21 +104,33 @@ class _Page:
                 self.pieces.append((stack[-1], None))
             elif tag == "br":
                 self.pieces.append((stack[-1], " "))
-            if tag not in _EMPTY and _boilerplate(tag, attributes):
+            if tag not in _EMPTY and tag in _OTHER:
                 skip = [tag, 1]
                 continue
+            if tag not in _EMPTY and _marked(tag, attributes):
+                marked.add(len(self.tags))
             self.tags.append(tag)
             self.parents.append(stack[-1])
             self.ends.append(len(self.tags) - 1)
             if tag not in _EMPTY:
                 stack.append(len(self.tags) - 1)
+                self.open[tag] += 1
         for node in range(len(self.tags) - 1, 0, -1):
             self.ends[self.parents[node]] = max(self.ends[self.parents[node]], self.ends[node])
+        articles = [k for k, tag in enumerate(self.tags) if tag in ("article", "main")]
+        self.out = [False] * len(self.tags)
+        for node in range(1, len(self.tags)):
+            within = bisect(articles, self.ends[node]) > bisect(articles, node) if node in marked else True
+            self.out[node] = self.out[self.parents[node]] or not within
+        self.pieces = [(node, None if self.out[node] else text) for node, text in self.pieces]
 
     def _close(self, stack: list[int], tags, border) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = self.tags[stack[depth]]
             if tag in tags:
+                self.open.subtract(self.tags[k] for k in stack[depth:])
                 del stack[depth:]
                 return
             if tag in border:
@@ -122,7 +139,8 @@ class _Page:
     def densities(self) -> list[float]:
         """Composite text density of every node."""
         size = len(self.tags)
-        chars, linked, tags, links = [0] * size, [0] * size, [1] * size, [int(t == "a") for t in self.tags]
+        chars, linked, tags = [0] * size, [0] * size, [int(not out) for out in self.out]
+        links = [int(t == "a" and not out) for t, out in zip(self.tags, self.out)]
         inside = [False] * size
         for node in range(1, size):
             inside[node] = self.tags[node] == "a" or inside[self.parents[node]]
@@ -186,7 +204,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     NULL and empty pages give the empty text, as do pages of nothing but
     menus, forms and the like.  Unclosed and stray tags are taken as browsers
-    mostly do.  Pages are worked off one by one and whole."""
+    mostly do.  Pages are worked off one by one and whole; repeated rows get equal
+    texts.  Columns named ``text`` or ``n_chars`` are replaced."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(h.decode()) for h in text_bytes(batch.column(1))]

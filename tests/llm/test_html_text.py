@@ -1,3 +1,5 @@
+import time
+
 import re
 from html import unescape
 
@@ -51,3 +53,19 @@ def test_odd_rows(spark):
     assert sorted((r.page_id or 0, r.n_chars) for r in found.collect()) == [(0, 199_999), (1, 0), (1, 1), (1, 1)]
     assert extract_text(pages.limit(0)).count() == 0
     assert main_text("<div>" * 3000 + "deep") == "deep" and main_text('<a "' * 2000) == ""
+
+
+@pytest.mark.parametrize("frame", ['<div class="site no-sidebar">', '<div id="page" class="has-cookie-notice">', '<section class="with-menu">'])
+def test_a_class_of_the_frame_takes_no_article(frame):
+    page = f"{frame}<div class='sidebar'>Latest news</div><article><p>{'The text. ' * 30}</p></article><div class='comments'>Nice!</div>"
+    assert main_text(f"<html><body>{page}</body></html>") == ("The text. " * 30).strip()
+    assert main_text(page.replace("article", "main")) == ("The text. " * 30).strip()
+
+
+def test_broken_pages_take_linear_time():
+    took = []
+    for n in (4_000, 32_000):
+        start = time.process_time()
+        assert main_text("<div>" * n + "some text " * 20 + "</section>" * n + "</b>" * n)
+        took.append(time.process_time() - start)
+    assert took[1] < 24 * took[0]
