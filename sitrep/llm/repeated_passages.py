@@ -13,6 +13,7 @@ of its anchors, and anchors seen only once need none."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -211,7 +212,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     indexes = 1 + (around.agg(F.sum("first.size")).first()[0] or 0) // _INDEX
     places = _indexed(pieces, indexes, length).union(_by_hash(pieces, length))
     spans = (found.join(places, ["anchor", "around"]).select("doc", F.expr("transform(places, p -> struct(p.start + start AS start, p.end + start AS end))").alias("p"))
-             .groupBy("doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("p")))).alias("spans")))
+             .groupBy("doc").agg(F.flatten(F.collect_list("p")).alias("spans")))
     spans = materialize(spans, "spans")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +220,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
             removed, kept = [], []
             for text, spans in zip(text_bytes(batch.column(1)), batch.column(2)):
                 merged: list[dict] = []
-                for span in spans.as_py() or ():
+                for span in sorted(spans.as_py() or (), key=itemgetter("start")):
                     if merged and span["start"] <= merged[-1]["end"]:
                         merged[-1]["end"] = max(merged[-1]["end"], span["end"])
                     else:
