@@ -3,7 +3,7 @@
 from sitrep.operators.latest import (latest_per_key, latest_rows, first_per_key, distinct_by,
                                      materialize)
 from sitrep.operators.grid import (day_span, explode_days, aggregate_on_grid, fill_down, complete,
-                                   complete_calendar, GRID_VALUE_LIMIT)
+                                   complete_calendar)
 from sitrep.operators.rolling import (rolling, rolling_sum, rolling_mean, cumulative, lag_rows,
                                       growth_ratio, with_growth, compound_growth, attach,
                                       count_changes)
@@ -25,7 +25,7 @@ from sitrep.operators.order import arrange, natural_key, natural_order, level_or
 __all__ = [
     "latest_per_key", "latest_rows", "first_per_key", "distinct_by", "materialize",
     "day_span", "explode_days", "aggregate_on_grid", "fill_down", "complete",
-    "complete_calendar", "GRID_VALUE_LIMIT",
+    "complete_calendar",
     "rolling", "rolling_sum", "rolling_mean", "cumulative", "lag_rows", "growth_ratio",
     "with_growth", "compound_growth", "attach", "count_changes",
     "longer", "wider", "clean_names", "snake_case", "flatten_structs", "unnest_parallel",

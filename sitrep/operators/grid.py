@@ -69,33 +69,33 @@ def fill_down(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str]
     return df.withColumn(out or col, F.last(F.col(col), ignorenulls=True).over(w))
 
 
-# Most values one key may bring into a completed grid.  The grid is the
-# product of the key sets, so a key with more values than this is not a
-# dimension to complete over; the call fails instead of exploding.
-GRID_VALUE_LIMIT = 100_000
+# Values of a key that travel together in one list, roughly.
+GRID_LIST_SIZE = 1_000
 
 
 def complete(df: DataFrame, keys: Sequence[str], fill: Mapping[str, object] | None = None,
-             max_values: int = GRID_VALUE_LIMIT) -> DataFrame:
+             list_size: int = GRID_LIST_SIZE) -> DataFrame:
     """Every combination of the values seen of each key (NULL counts as a
     value), with the rows of ``df`` placed on it; combinations without rows
     get one row of NULLs.  ``fill`` replaces NULL in the listed columns, on
     new and existing rows alike.
 
-    The first key's values stay distributed; each further key's values are
-    collected into one sorted array (size checked first) that every grid row
-    explodes, so no join of key sets is planned.
+    The first key's values stay distributed.  Each further key's values are
+    dealt into lists of about ``list_size`` by their hash; every grid row is
+    joined with every list by its number and explodes it.  So a key may have
+    any number of values: no task and no driver ever holds all of them.
     """
     from sitrep.operators.joins import full_join_null_safe
     keys = list(keys)
     grid = df.select(keys[0]).distinct()
     for k in keys[1:]:
-        n = df.select(k).distinct().limit(max_values + 1).count()
-        if n > max_values:
-            raise ValueError(f"{k} has more than {max_values} values; not a grid dimension")
-        values = df.agg(F.array_sort(F.collect_set(F.struct(F.col(k).alias("v"))))).scalar()
-        grid = grid.withColumn("_v", F.explode(values)).select(
-            *grid.columns, F.col("_v.v").alias(k))
+        values = df.select(F.col(k).alias("_v")).distinct()
+        lists = 1 + values.count() // list_size
+        number = F.pmod(F.xxhash64("_v"), F.lit(lists)).cast("int").alias("_list")
+        levels = values.groupBy(number).agg(F.collect_list(F.struct("_v")).alias("_values"))
+        grid = (grid.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1)))).join(levels, "_list")
+                .select(*grid.columns, F.explode("_values").alias("_value"))
+                .select(*grid.columns, F.col("_value._v").alias(k)))
     out = full_join_null_safe(grid, df, keys).select(*df.columns)
     for c, v in (fill or {}).items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
