@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitrep.plans import facilities, lab
 from sitrep.sources import read_register
+from tests.helpers import spark_rows
 
 
 def t(day, hour=0):
@@ -93,21 +94,28 @@ def test_bed_override_replaces_carried_beds(spark, data_dir):
 
 
 def test_refresh_publishes_whole_runs(spark, data_dir, tmp_path):
-    from sitrep.plans import incidence, quarantine
-    from sitrep.plans.refresh import read_published, refresh_all
-    root = f"{data_dir}/sf0.001"
-    tables = {"quarantine_totals": quarantine.quarantine_totals,
-              "weekly_tests_cases": incidence.weekly_tests_cases}
-    out = str(tmp_path / "dashboard")
-    first = {r.table_name: r for r in refresh_all(spark, root, out, tables).collect()}
-    second = {r.table_name: r for r in refresh_all(spark, root, out, tables).collect()}
-    assert set(first) == set(second) == set(tables)
+    from sitrep.plans.refresh import CURRENT_TABLES, HISTORY_TABLES, read_published, refresh_all
+    root, out = f"{data_dir}/odd", str(tmp_path / "dashboard")
+    current = {k: CURRENT_TABLES[k] for k in ("lab_current", "quarantine_totals", "lab_testing_by_camp", "case_profile",
+                                              "facility_summary", "location_table")}
+    history = {k: HISTORY_TABLES[k] for k in ("lab_result_corrections", "document_version_history")}
+    first, second = ({r.table_name: r for r in refresh_all(spark, root, out, current, history).collect()} for _ in range(2))
+    assert set(first) == set(second) == {*current, *history}
     assert len({r.run_id for r in first.values()} | {r.run_id for r in second.values()}) == 2
-    for name, job in tables.items():
+    for name, job in {**current, **history}.items():
         published = read_published(spark, out, name)
         assert published.count() == second[name].rows == first[name].rows
         assert second[name].path in published.inputFiles()[0]
-        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, job(spark, root).collect()))
+        assert spark_rows(published) == spark_rows(job(spark, root)), name
+
+
+def test_refresh_reads_each_landed_register_once(spark, data_dir, tmp_path, monkeypatch):
+    from sitrep.plans import refresh
+    read = []
+    monkeypatch.setattr(refresh, "read_register", lambda s, r, name: read.append((r, name)) or read_register(s, r, name))
+    root = f"{data_dir}/sf0.001"
+    refresh.write_registers(spark, root, str(tmp_path))
+    assert sorted(n for r, n in read if r == root) == sorted(refresh.RECORD_KEYS)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

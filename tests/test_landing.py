@@ -1,6 +1,5 @@
 import json
 
-from sitrep.plans.refresh import REFRESH_TABLES
 from sitrep.sources.landing import land_document_pages, read_landed_documents
 
 
@@ -23,8 +22,3 @@ def test_files_do_not_grow_with_pages(spark, tmp_path):
     land_document_pages(many, str(tmp_path / "raw"), "one")
     assert len(list(tmp_path.rglob("*.json"))) <= 2
     assert read_landed_documents(spark, str(tmp_path / "raw")).count() == 200
-
-
-def test_refresh_rebuilds_every_cleaned_register():
-    assert {"lab_current", "case_linelist", "case_documents_current", "facility_latest_state",
-            "death_register", "quarantine_latest_by_site"} <= set(REFRESH_TABLES)
