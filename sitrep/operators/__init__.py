@@ -20,7 +20,7 @@ from sitrep.operators.columns import (remove_empty, select_matching, with_column
                                       expand_struct, clean_values, tag, clean_dates,
                                       option_flags)
 from sitrep.operators.filters import in_set, not_in_set, matches, since, vs_global, at_group_max
-from sitrep.operators.order import arrange, natural_key, natural_order, level_order, top_n
+from sitrep.operators.order import arrange, natural_key, natural_order, level_order, top_n, with_rank
 
 __all__ = [
     "latest_per_key", "latest_rows", "first_per_key", "distinct_by", "materialize",
@@ -39,5 +39,5 @@ __all__ = [
     "remove_empty", "select_matching", "with_columns", "across", "expand_struct", "clean_values",
     "tag", "clean_dates", "option_flags",
     "in_set", "not_in_set", "matches", "since", "vs_global", "at_group_max",
-    "arrange", "natural_key", "natural_order", "level_order", "top_n",
+    "arrange", "natural_key", "natural_order", "level_order", "top_n", "with_rank",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from sitrep.functions import (excel_date, first_number, is_whole_number_text, normalised,
                               per, rate, safe_ratio, week_label, week_start)
 from sitrep.operators import (aggregate_on_grid, explode_days, growth_ratio, lag_rows,
-                              materialize, rolling, small_side, sum0, with_total_row)
+                              materialize, natural_key, rolling, small_side, sum0, with_rank, with_total_row)
 from sitrep.plans.linelist import UNIFIED_CASES_SQL, unified_linelist
 from sitrep.sources import read_register, write_delimited
 from sitrep.session import work_dir
@@ -36,28 +36,32 @@ def sheet_days(tests_sheet: DataFrame) -> DataFrame:
             .withColumn("date", excel_date(F.trim(F.col("date")))))
 
 
+def case_rows(cases: DataFrame) -> DataFrame:
+    """(group, date, tests, cases, deaths) rows of dated cases, one for each."""
+    return cases.where(F.col("detection_date").isNotNull()).select(
+        "group", F.col("detection_date").alias("date"), F.lit(None).cast("double").alias("tests"),
+        F.lit(1.0).alias("cases"), F.col("is_death").cast("double").alias("deaths_by_detection"))
+
+
+def sheet_rows(tests_sheet: DataFrame, national: DataFrame) -> DataFrame:
+    """The same rows from the daily test sheet and the national series."""
+    days = sheet_days(tests_sheet)
+    out = national.select(F.lit("National").alias("group"),
+                          F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"),
+                          F.col("new_tests").alias("tests"),
+                          F.col("new_cases").alias("cases"),
+                          F.col("new_deaths").alias("deaths_by_detection"))
+    for g, c, _ in TEST_COLUMNS:
+        out = out.unionByName(days.select(F.lit(g).alias("group"), "date", F.col(c).alias("tests"),
+                                          F.lit(None).cast("double").alias("cases"),
+                                          F.lit(None).cast("double").alias("deaths_by_detection")))
+    return out.where(F.col("date").isNotNull())
+
+
 def daily_rows(cases: DataFrame, tests_sheet: DataFrame, national: DataFrame) -> DataFrame:
     """(group, date, tests, cases, deaths) rows from the three sources, before
     aggregation; values may be NULL."""
-    dated = cases.where(F.col("detection_date").isNotNull())
-    case_rows = dated.select("group", F.col("detection_date").alias("date"),
-                             F.lit(None).cast("double").alias("tests"),
-                             F.lit(1.0).alias("cases"),
-                             F.col("is_death").cast("double").alias("deaths_by_detection"))
-    days = sheet_days(tests_sheet)
-    test_rows = [days.select(F.lit(g).alias("group"), "date", F.col(c).alias("tests"),
-                             F.lit(None).cast("double").alias("cases"),
-                             F.lit(None).cast("double").alias("deaths_by_detection"))
-                 for g, c, _ in TEST_COLUMNS]
-    nat_rows = national.select(F.lit("National").alias("group"),
-                               F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"),
-                               F.col("new_tests").alias("tests"),
-                               F.col("new_cases").alias("cases"),
-                               F.col("new_deaths").alias("deaths_by_detection"))
-    out = case_rows
-    for t in test_rows + [nat_rows]:
-        out = out.unionByName(t)
-    return out.where(F.col("date").isNotNull())
+    return case_rows(cases).unionByName(sheet_rows(tests_sheet, national))
 
 
 def incidence(rows: DataFrame) -> DataFrame:
@@ -235,17 +239,9 @@ def map_class(rate: F.Column) -> F.Column:
     return F.when(rate.isNotNull(), out)
 
 
-def natural_rank(label: F.Column, *first: F.Column) -> F.Column:
-    """Rank 1..n ordering labels by the first whole number inside them (none
-    last), then by the text.  ``first`` are sort keys placed before both."""
-    order = [*first, first_number(label).asc_nulls_last(), label.asc_nulls_last()]
-    return F.row_number().over(Window.orderBy(*order)).cast("int")
-
-
 def report_for_group(loc: DataFrame, group: str) -> DataFrame:
     """Locations of one group with a total row, natural order and map classes.
-    The report has one row per location of a single group (tens of rows), so
-    its ranking window runs in one task by design."""
+    Locations are typed by hand, so a large register has many of them."""
     rows = loc.where(F.col("group") == group).drop("group", "growth")
     with_total = with_total_row(
         rows, "location", "Total",
@@ -254,7 +250,7 @@ def report_for_group(loc: DataFrame, group: str) -> DataFrame:
          "population": F.sum("population"),
          "cases_per_10k": per(F.sum("cases"), F.sum("population"), 10_000)})
     is_total = F.col("location") == "Total"
-    ranked = with_total.withColumn("rank", natural_rank(F.col("location"), is_total.cast("int")))
+    ranked = with_rank(with_total, is_total.asc(), *natural_key("location"))
     return ranked.select(
         "location", "rank", "cases", "deaths", "cases_last_week", "cases_7d", "population",
         "cases_per_10k", F.when(~is_total, map_class(F.col("cases_per_10k"))).alias("map_class"))
@@ -389,13 +385,12 @@ def national_rates_per_million(spark: SparkSession, root: str) -> DataFrame:
 
 
 def natural_camp_order(spark: SparkSession, root: str) -> DataFrame:
-    """Population locations in natural order, total rows flagged and last.
-    The population sheet is a fixed reference table of tens of rows."""
+    """Population locations in natural order, total rows flagged and last."""
     pop = read_register(spark, root, "population")
     is_total = F.col("location").isin(*TOTAL_LOCATIONS)
     out = pop.select("location", "population", first_number("location").alias("number"),
                      is_total.alias("is_total"))
-    return out.withColumn("rank", natural_rank(F.col("location"), F.col("is_total").cast("int")))
+    return with_rank(out, F.col("is_total").asc(), *natural_key("location"))
 
 
 # ---------------------------------------------------------------- SQL statements
