@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,23 +68,16 @@ def weekly_level(tests: DataFrame, cutoff, level_weeks: int = 4) -> DataFrame:
 def risk_scores(current: DataFrame, holdout_weeks: int = 8, level_weeks: int = 4) -> DataFrame:
     """Scores of the samples of the last ``holdout_weeks`` ISO weeks from a
     model trained on the weeks before."""
-    # The labelled tests feed the cut-off week, the weekly level and every
-    # stage of the pipeline (indexing, encoding, the optimiser's passes,
-    # scoring): written once, so the raw register is read and aggregated once.
+    # The labelled tests feed the cut-off week, the weekly level, the
+    # optimiser's passes and the scoring: written once, so the raw register is read and aggregated once.
     tests = materialize(labelled_tests(current), "risk_tests")
     last_week = tests.agg(F.max("week_start")).scalar()
     cutoff = F.date_sub(last_week, 7 * (holdout_weeks - 1))
     data = tests.join(weekly_level(tests, cutoff, level_weeks), "week_start")
-    # One indexer over all categorical columns: their levels are counted in
-    # a single pass over the data.
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["level"],
-                                outputCol="features")
-    model = Pipeline(stages=[indexer, encoder, assembler,
-                             LogisticRegression(maxIter=50, regParam=0.001)])
+    # Every value is hashed to its place in the feature vector, so no list of
+    # values is gathered, however many spellings a typed column holds.
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, "level"], outputCol="features", numFeatures=1 << 14)
+    model = Pipeline(stages=[hasher, LogisticRegression(maxIter=50, regParam=0.001)])
     fitted = model.fit(data.where(F.col("week_start") < cutoff))
     scored = fitted.transform(data.where(F.col("week_start") >= cutoff))
     return scored.select("sample_id",

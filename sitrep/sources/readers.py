@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from sitrep.operators.latest import materialize
 from sitrep.sources.schemas import schema_of
 
 
@@ -30,12 +31,52 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
                    header: bool = True, null_value: str = "NA",
                    skip_lines: int = 0, sep: str = ",") -> DataFrame:
     """Delimited text with a header.  ``skip_lines`` drops a preamble of that
-    many lines before the header (a title line above a sheet)."""
-    reader = (spark.read.schema(schema).option("header", header).option("sep", sep)
-              .option("nullValue", null_value).option("mode", "PERMISSIVE"))
-    if skip_lines:
-        reader = reader.option("skipLines", skip_lines)
-    return reader.csv(path)
+    many lines before the header of each file (a title line above a sheet);
+    values of such a sheet can't hold line breaks."""
+    return _delimited(spark, path, schema, header, null_value, skip_lines, sep).drop("_file")
+
+
+def _delimited(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
+               null_value: str = "NA", skip_lines: int = 0, sep: str = ",") -> DataFrame:
+    """The rows with ``_file``, the name of the file that each stands in."""
+    options = {"sep": sep, "nullValue": null_value, "mode": "PERMISSIVE"}
+    if not skip_lines:
+        return (spark.read.schema(schema).options(header=header, **options).csv(path)
+                .withColumn("_file", F.col("_metadata.file_name")))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    lines = _lines_below(spark, path, skip_lines + bool(header)).where(F.trim("value") != "")
+    return lines.select(F.from_csv("value", ddl, options).alias("row"), "_file").select("row.*", "_file")
+
+
+def _lines_below(spark: SparkSession, path: str, skip: int) -> DataFrame:
+    """Lines of text files without the first ``skip`` of each, with ``_file``, its name.
+
+    The lines are numbered as they are read and written once; the least number
+    in a file's first block is that of its first line."""
+    lines = materialize(spark.read.text(path).select(
+        "value", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_path").alias("_path"),
+        (F.col("_metadata.file_block_start") == 0).alias("_top"), F.monotonically_increasing_id().alias("_number")), "lines")
+    firsts = lines.where("_top").groupBy("_path").agg(F.min("_number").alias("_first"))
+    below = ~F.col("_top") | (F.col("_number") >= F.col("_first") + skip)
+    return lines.join(firsts, "_path").where(below).select("value", "_file")
+
+
+def read_delimited_checked(spark: SparkSession, path: str, schema: StructType | str,
+                           **options) -> tuple[DataFrame, DataFrame]:
+    """Delimited text as (rows, bad lines).
+
+    A line with too many or too few fields, or with a value that its column's
+    type can't hold, is not a row with NULLs but a bad line: its whole text is
+    kept as ``line``, with the ``file`` it stands in, for someone to mend.  The
+    text is parsed once and written, so both frames tell of the same reading.
+    ``options`` are those of ``read_delimited``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = _delimited(spark, path, StructType([*fields, StructField("_corrupt_record", StringType())]), **options)
+    written = materialize(parsed, "delimited")
+    bad = F.col("_corrupt_record").isNotNull()
+    return (written.where(~bad).select(*fields.names),
+            written.where(bad).select(F.col("_file").alias("file"), F.col("_corrupt_record").alias("line")))
 
 
 def read_documents_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
