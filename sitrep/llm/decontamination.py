@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from sitrep.llm.common import bounded_broadcast, lower_ascii, read_table
 from sitrep.operators.latest import materialize
 
-#: Blocks of four bits; fingerprints that differ in fewer bits than there are
-#: blocks agree in one block at least.
-_BLOCKS = 16
-RADIUS = _BLOCKS - 1
+#: Fingerprints are cut into eight blocks of eight bits.  Of two that differ in
+#: fewer than 16 bits, one block at least differs in one bit or none.
+_BLOCKS = 8
+RADIUS = 2 * _BLOCKS - 1
+#: Words of a text that one row holds when windows are cut out of it.
+_CHUNK = 4096
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(lower_ascii(text), r"[ \t-\r]+"), "")
+    """Hashes of the words, in order."""
+    return F.transform(F.array_remove(F.split(lower_ascii(text), r"[ \t-\r]+"), ""), lambda w: F.xxhash64(w))
 
 
 def _shingles(words: str, size: int) -> Column:
@@ -34,14 +37,19 @@ def _shingles(words: str, size: int) -> Column:
 
 def _fingerprint(words: str) -> Column:
     """64 bits, each the majority of that bit in the words' hashes."""
-    hashes = f"transform({words}, w -> xxhash64(w))"
-    return F.expr(f"""aggregate(array({hashes}), 0L, (_, h) -> aggregate(sequence(0, 63), 0L, (bits, b) ->
-        bits | CASE WHEN 2 * aggregate(h, 0, (n, x) -> n + int(shiftrightunsigned(x, b) & 1)) > size(h)
-                    THEN shiftleft(1L, b) ELSE 0L END))""")
+    return F.expr(f"""aggregate(sequence(0, 63), 0L, (bits, b) ->
+        bits | CASE WHEN 2 * aggregate({words}, 0, (n, x) -> n + int(shiftrightunsigned(x, b) & 1)) > size({words})
+                    THEN shiftleft(1L, b) ELSE 0L END)""")
 
 
 def _blocks(bits: str) -> Column:
-    return F.expr(f"transform(sequence(0, {_BLOCKS - 1}), k -> int(16 * k + (shiftrightunsigned({bits}, 4 * k) & 15)))")
+    return F.expr(f"transform(sequence(0, {_BLOCKS - 1}), k -> int(256 * k + (shiftrightunsigned({bits}, 8 * k) & 255)))")
+
+
+def _near_blocks(bits: str) -> Column:
+    """The blocks, and each with any one of its bits turned."""
+    turned = F.array(F.lit(0), *[F.lit(1 << b) for b in range(8)])
+    return F.flatten(F.transform(_blocks(bits), lambda x: F.transform(turned, lambda t: x.bitwiseXOR(t))))
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -51,11 +59,37 @@ def _similarity(a: str, b: str) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
+def _cut(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """``w``, the word hashes of each window, with ``id``, ``doc_key``, ``start`` and
+    ``n_words``; of equal windows of a text only the first.
+
+    A text is split once and dealt into chunks that reach into the next one by
+    the longest window; each chunk then gives the windows that start in it."""
+    longest = windows.agg(F.coalesce(F.max("n_words"), F.lit(0))).first()[0]
+    places = (windows.groupBy("id", "key", F.expr(f"int(start div {_CHUNK})").alias("chunk"))
+              .agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
+              .select(F.col("id").alias("doc"), F.col("key").alias("doc_key"), F.col("chunk").alias("at"), "places"))
+    texts = bounded_broadcast(places.select("doc", "doc_key").distinct(), 500_000)
+    chunks = (rows.withColumn("key", F.xxhash64("id", "text"))
+              .join(texts, (F.col("key") == F.col("doc_key")) & F.col("id").eqNullSafe(F.col("doc")), "left_semi")
+              .select("id", "key", _words(F.col("text")).alias("all"))
+              .select("id", "key", F.posexplode(F.expr(
+                  f"transform(sequence(0, (size(all) - 1) div {_CHUNK}), c -> slice(all, int(c * {_CHUNK} + 1), {_CHUNK + longest}))"))
+                      .alias("chunk", "part")))
+    cut = (chunks.join(places, (F.col("key") == F.col("doc_key")) & (F.col("chunk") == F.col("at")) & F.col("id").eqNullSafe(F.col("doc")))
+           .select("id", "doc_key", F.expr(
+               f"inline(transform(places, p -> struct(p.start, p.n_words, slice(part, int(p.start - chunk * {_CHUNK} + 1), p.n_words) AS w)))")))
+    return (cut.groupBy("id", "doc_key", "n_words", F.xxhash64("w").alias("content")).agg(F.min(F.struct("start", "w")).alias("first"))
+            .select("id", "doc_key", "n_words", "first.*"))
+
+
 def benchmark_passages(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every item that stands in a document: the document's id, ``item_id``,
     ``start`` (word, from 0), ``n_words``, ``bits`` (that differ between the
-    fingerprints) and ``similarity`` of the best window, and ``doc_key``.
+    fingerprints) and ``similarity`` of the best window (of equal ones the first),
+    and ``doc_key``.  Equal windows of a text are looked at once, so texts that
+    repeat a passage over and over cost no more than others.
 
     A-Z count as a-z.  Items of fewer than ``words`` words are common phrases and
     are not searched for; so are NULL and empty ones.  Documents that are NULL or
@@ -75,14 +109,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, words: int = 5, simila
              .join(bounded_broadcast(anchors, 1_000_000), "shingle"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n_words")))
     windows = materialize(found.select("id", "key", start.alias("start"), "n_words").distinct(), "windows")
-    near = bounded_broadcast(windows.select(F.col("id").alias("doc"), F.col("key").alias("doc_key"), "start", "n_words"), 500_000)
-    texts = rows.select("id", key, "text")
-    cut = (texts.join(near, (F.col("key") == F.col("doc_key")) & F.col("id").eqNullSafe(F.col("doc")))
-           .select("id", "doc_key", "start", "n_words", _words(F.col("text")).alias("all"))
-           .select("id", "doc_key", "start", "n_words", F.expr("slice(all, start + 1, n_words)").alias("w"))
-           .select("id", "doc_key", "start", "n_words", _shingles("w", words).alias("ws"), _fingerprint("w").alias("wbits")))
-    cut = materialize(cut, "fingerprints")
-    blocks = given.select("item_id", "n_words", "bits", F.explode(_blocks("bits")).alias("block"))
+    cut = materialize(_cut(rows, windows).withColumn("ws", _shingles("w", words)).withColumn("wbits", _fingerprint("w")).drop("w"),
+                      "fingerprints")
+    blocks = given.select("item_id", "n_words", "bits", F.explode(_near_blocks("bits")).alias("block"))
     bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("wbits")))
     pairs = (cut.select("id", "doc_key", "start", "n_words", "wbits", F.explode(_blocks("wbits")).alias("block"))
              .join(bounded_broadcast(blocks, 1_000_000), ["n_words", "block"])

@@ -56,7 +56,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                          .agg(F.min(body).alias("call")).select(*_KEYS, "call.*"), "calls")
     answers = results.groupBy(*_KEYS).agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
     tools = schemas.groupBy("tool").agg(F.collect_set(F.struct("name", "type", "required")).alias("parameters"))
-    rows = (unique.join(_depths(unique), _KEYS).join(answers, _KEYS, "left").join(bounded_broadcast(tools, 10_000), "tool", "left")
+    rows = (unique.join(_depths(unique), _KEYS).join(answers.hint("shuffle_hash"), _KEYS, "left").join(bounded_broadcast(tools, 10_000), "tool", "left")
             .withColumn("given", F.from_json("arguments", "map<string,variant>")))
     types = "map(" + ", ".join(f"'{k}', '^({v})'" for k, v in _TYPES.items()) + ")"
     errors = F.expr(f"""array_compact(concat(

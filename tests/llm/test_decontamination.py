@@ -1,6 +1,8 @@
 import random
 
-from sitrep.llm.decontamination import benchmark_passages, drop_contaminated
+from pyspark.sql import functions as F
+
+from sitrep.llm.decontamination import RADIUS, _blocks, _cut, _near_blocks, benchmark_passages, drop_contaminated
 from tests.llm.rows import docs_frame
 
 
@@ -62,3 +64,27 @@ def test_documents_with_items_go(spark):
     assert [r.text for r in left.where("doc_id IS NULL").collect()] == ["clean", "clean"]
     assert drop_contaminated(docs_frame(spark, docs[:3]), items.limit(0)).count() == 3
     assert benchmark_passages(docs_frame(spark, []), items).count() == 0
+
+
+def test_repeated_passage_gives_few_windows(spark):
+    """The windows that are compared don't grow with how often a text repeats a passage."""
+    passage = " ".join(f"w{k}" for k in range(20))
+    windows = lambda n: spark.createDataFrame([(1, i, 20) for i in range(20 * (n - 1))], "id long, start int, n_words int")
+    for n in (300, 600):
+        rows = spark.createDataFrame([(1, " ".join([passage] * n))], "id long, text string")
+        key = rows.select(F.xxhash64("id", "text")).first()[0]
+        found = _cut(rows, windows(n).withColumn("key", F.lit(key))).collect()
+        assert sorted(r.start for r in found) == list(range(20))
+        assert all(len(r.w) == 20 for r in found)
+
+
+def test_blocks_find_all_within_the_radius(spark):
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(500):
+        a, b = rng.getrandbits(64), 0
+        for bit in rng.sample(range(64), RADIUS):
+            b |= 1 << bit
+        pairs.append(tuple(x - (1 << 64) if x >> 63 else x for x in (a, a ^ b)))
+    df = spark.createDataFrame(pairs, "a long, b long")
+    assert df.where(F.arrays_overlap(_blocks("a"), _near_blocks("b"))).count() == len(pairs)
