@@ -2,7 +2,9 @@
 small two-layer network with calibrated probabilities.
 
 Every word's context vector sums sparse random index vectors of the words next
-to it.  A word's shape (letters, capitals, digits, marks) has an index vector of
+to it, over all documents.  Words are dealt into a fixed number of rows by hash,
+so the vectors keep their size however many words a corpus has; rare words may
+share a row.  A word's shape (letters, capitals, digits, marks) has an index vector of
 its own, so unseen words say something too."""
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from sitrep.llm.common import hash_words, mix, read_table, text_bytes
 
 _SIZE = 48      # of context vectors, and of shape vectors
-_WORDS = 5000   # with a context vector
+_ROWS = 1 << 16  # of context vectors
+_PARTS = 64     # the rows travel in so many parts
 _HIDDEN = 32
 #: Bytes to shapes: x small letter or part of one, y capital, 0 digit, marks and white space as they are.
 _SHAPE = np.arange(256, dtype=np.uint8)
@@ -38,31 +41,56 @@ def _shapes(text: bytes) -> np.ndarray:
     return hash_words(raw[np.append(True, raw[1:] != raw[:-1])[:len(raw)]].tobytes())
 
 
+def _rows(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(_ROWS - 1)).astype(np.int64)
+
+
+def _add_neighbours(sums: np.ndarray, words: np.ndarray, most: int = 1 << 17) -> None:
+    """Add to each word's row the index vectors of the words beside it."""
+    for at in range(0, len(words) - 1, most):
+        piece = words[at:at + most + 1]  # its last word begins the next piece
+        for here, beside in ((piece[1:], piece[:-1]), (piece[:-1], piece[1:])):
+            places, signs = _index(beside)
+            np.add.at(sums, (_rows(here)[:, None] * _SIZE + places).ravel(), signs.astype(np.int32).ravel())
+
+
+def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums over the texts of a task, in parts."""
+    sums = np.zeros(_ROWS * _SIZE, np.int32)
+    for batch in batches:
+        for text in text_bytes(batch.column(0)):
+            _add_neighbours(sums, hash_words(text))
+    if sums.any():
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([x.tobytes() for x in np.split(sums, _PARTS)])],
+                                         names=["part", "sums"])
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part, however many tasks sent theirs."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = np.frombuffer(sums.as_buffer(), np.int32)
+            total[part] = total[part] + found if part in total else found.astype(np.float64)
+    for part, sums in total.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sums.astype(np.float32).tobytes()])], names=["part", "sums"])
+
+
 @dataclass
 class Vectors:
-    words: np.ndarray     # sorted hashes of words with a context vector
-    contexts: np.ndarray  # theirs, and a row of zeros for all others
+    contexts: np.ndarray  # one row of length 1 for each hash of words; zeros where no word has neighbours
 
     @classmethod
-    def learn(cls, texts: list[bytes]) -> Vectors:
-        found = [hash_words(t) for t in texts]
-        words, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-        words = np.sort(words[np.argsort(-counts, kind="stable")[:_WORDS]])
-        out = cls(words, np.zeros((len(words) + 1, _SIZE), np.float32))
-        for w in found:
-            at = out.places(w)
-            for here, beside in ((at[1:], w[:-1]), (at[:-1], w[1:])):
-                places, signs = _index(beside)
-                np.add.at(out.contexts, (here[:, None], places), signs)
-        out.contexts[-1] = 0
-        out.contexts /= np.maximum(np.linalg.norm(out.contexts, axis=1, keepdims=True), 1e-9)
-        return out
-
-    def places(self, found: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(found), np.int64)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, len(self.words))
+    def learn(cls, texts: DataFrame) -> Vectors:
+        """From all rows of a column of texts; Spark adds up the sums, and only
+        the finished vectors (12 MB) reach the driver."""
+        found = (texts.mapInArrow(_count_neighbours, "part int, sums binary").repartition("part")
+                 .mapInArrow(_add_parts, "part int, sums binary").collect())
+        out = np.zeros((_PARTS, _ROWS * _SIZE // _PARTS), np.float32)
+        for part, sums in found:
+            out[part] = np.frombuffer(sums, np.float32)
+        out = out.reshape(_ROWS, _SIZE)
+        return cls(out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9))
 
     def pool(self, text: bytes) -> np.ndarray:
         """The mean vector of a text's words and shapes, the share of words that
@@ -70,7 +98,7 @@ class Vectors:
         w = hash_words(text)
         if not len(w):
             return np.zeros(2 * _SIZE + 2)
-        known, times = np.unique(self.places(w), return_counts=True)
+        known, times = np.unique(_rows(w), return_counts=True)
         places, signs = _index(_shapes(text))
         return np.concatenate([times @ self.contexts[known] / len(w),
                                np.bincount(places.ravel(), signs.ravel(), _SIZE) / len(w),
@@ -124,9 +152,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: Column, id_col: s
     """``score`` (0 to 1, higher: ``quality`` 1 is likelier) of every whole text,
     with ``doc_key``, a hash of id and text that tells texts under one id apart.
 
-    The model is fitted on the driver on at most ``most_rows`` labelled rows
-    where ``trains`` (over columns of ``docs``) holds, chosen by a hash of the id
-    among texts of up to ``most_bytes``; labels that contradict each other or are
+    Word vectors are learned from all texts.  The network is fitted on the driver
+    on at most ``most_rows`` labelled rows where ``trains`` (over columns of
+    ``docs``) holds, chosen by a hash of the id among texts of up to ``most_bytes``; labels that contradict each other or are
     NULL are left out.  With labels of one class or none, every score is the
     share of that class, or 0.5.  Ids and other columns never enter a score.
     NULL texts count as empty; NULL ids and repeated rows are scored like any."""
@@ -137,7 +165,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: Column, id_col: s
     chosen = (sample.select("_id").join(given, "_id").orderBy(F.xxhash64("_id"), "_id").limit(most_rows))
     rows = sample.join(F.broadcast(chosen), "_id").select("_id", "_text", "_low").toPandas().sort_values(["_id", "_text"])
     texts, y = [t.encode() for t in rows["_text"]], rows["_low"].to_numpy(float)
-    vectors = Vectors.learn(texts)
+    vectors = Vectors.learn(docs.select(text_col))
     network = Network.fit(np.array([vectors.pool(t) for t in texts]), y) if len(set(y)) > 1 else None
     model = docs.sparkSession.sparkContext.broadcast((vectors, network, float(y.mean()) if len(y) else 0.5))
 

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitrep.llm.quality import Network, fold, quality_scores
+from sitrep.llm.common import hash_words
+from sitrep.llm.quality import Network, Vectors, _index, _rows, fold, quality_scores
 from tests.llm.rows import docs_frame
 
 
@@ -29,3 +30,13 @@ def test_odd_tables(spark, quality, wanted):
     found = quality_scores(docs, labels, F.lit(True)).collect()
     assert [r.score for r in found] == [wanted] * 5
     assert quality_scores(docs_frame(spark, []), labels, F.lit(True)).count() == 0
+
+
+def test_word_vectors_sum_neighbours_over_all_texts(spark):
+    texts = ["red apple pie", "red apple tart", None, "", "alone", "green " * 5] * 40
+    found = Vectors.learn(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)).contexts
+    index = lambda word: np.bincount(_index(hash_words(word))[0][0], _index(hash_words(word))[1][0], found.shape[1])
+    want = 2 * index(b"red") + index(b"pie") + index(b"tart")
+    row = lambda word: found[_rows(hash_words(word))[0]]
+    assert np.allclose(row(b"apple"), want / np.linalg.norm(want), atol=1e-6)
+    assert not row(b"alone").any()
