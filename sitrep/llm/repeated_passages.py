@@ -6,14 +6,14 @@ places are sampled; going through the text once gives the matching statistics of
 all others.
 
 No index could hold the whole corpus, so passages meet by content.  Of every
-window as long as a match, the word of sixteen bytes with the smallest hash is
-its anchor.  Equal windows have equal anchors; so each index gets all surroundings
-of its anchors, and anchors seen only once need none."""
+window as long as a match, the word with the smallest hash is its anchor.  Equal
+windows have equal anchors; so each index gets all surroundings of its anchors.
+Surroundings that stand more than once as a whole are repeated passages already,
+and anchors with only one kind of surroundings need no index."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +24,27 @@ from pyspark.sql import functions as F
 from sitrep.llm.common import bounded_broadcast, mix, read_table, text_bytes
 from sitrep.operators.latest import materialize
 
-_WORD = 16             # bytes of an anchor
+_WORD = 64             # bytes of an anchor at most, a power of two; short ones meet by chance
 _BLOCK = 1 << 20       # bytes worked off at once
 _INDEX = 2_000_000     # bytes of an index, roughly
-_SURROUNDINGS = 500    # of one anchor in an index
+_SURROUNDINGS = 8_000  # of one anchor in an index
+_FEW = 4_000_000       # documents whose hashes every executor can hold
 _PLACES = "array<struct<start: bigint, end: bigint>>"
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the anchors of a text's windows, in order, and the first and
     (exclusive) last window of each."""
-    found = []
+    found, word = [], min(_WORD, max(8, 1 << (length // 3).bit_length() - 1))
     for at in range(0, len(text) - length + 1, _BLOCK):
         raw = np.frombuffer(text, np.uint8, min(len(text) - at, _BLOCK + length - 1), at)
         eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-        words = mix(eight[:-8] + mix(eight[8:]))
+        words, width = mix(eight), 8
+        while width < word:
+            words = mix(words[:-width] + mix(words[width:]))
+            width *= 2
         # The smallest of each ``wide`` neighbours: from minima up to and from the borders of blocks as wide.
-        wide, windows = length - _WORD + 1, len(raw) - length + 1
+        wide, windows = length - word + 1, len(raw) - length + 1
         places = np.uint64((1 << 21) - 1)
         ranked = np.concatenate([words & ~places | np.arange(len(words), dtype=np.uint64),
                                  np.full(-len(words) % wide, ~np.uint64(0))]).reshape(-1, wide)
@@ -129,27 +133,52 @@ def long_matches(texts: list[bytes], repeated: np.ndarray, length: int) -> list[
 
 
 def _anchors(rows: DataFrame, length: int) -> DataFrame:
-    """``doc``, ``start`` (of its surroundings), ``size``, ``anchor`` and ``around``, a hash of the surroundings."""
+    """``doc``, ``start`` (of its surroundings), ``size``, ``anchor``, ``around``
+    (a hash of the surroundings) and ``again``, if the document has them more than
+    once.  Only the first of these is a row; the others are merged where they
+    overlap, under an anchor of their own, so a text of one repeated line has few rows."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                keys, first, last = anchors(text, length)
-                around = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (last + length - 1).tolist())]
+                keys, start, last = anchors(text, length)
+                end = last + length - 1
+                around = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())], np.uint64)
+                _, first, kind, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+                later = first[kind] != np.arange(len(kind))
+                a, b = start[later], end[later]
+                new = np.concatenate([[True], a[1:] > b[:-1]])[:len(a)]
+                a, b = a[new], b[np.append(new[1:], True)[:len(b)]]
+                own = mix(a.astype(np.uint64) + np.uint64(doc % (1 << 64)))
+                start, end = np.concatenate([start[~later], a]), np.concatenate([end[~later], b])
+                keys, around = np.concatenate([keys[~later], own]), np.concatenate([around[~later], own])
+                again = np.concatenate([(count[kind] > 1)[~later], np.full(len(a), True)])
                 for k in range(0, len(keys), 100_000):
                     part = slice(k, k + 100_000)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc] * len(keys[part]), pa.binary()), pa.array(first[part]), pa.array((last - first)[part] + length - 1),
-                         pa.array(keys[part].view(np.int64)), pa.array(np.array(around[part], np.uint64).view(np.int64))],
-                        names=["doc", "start", "size", "anchor", "around"])
+                        [pa.array(np.full(len(keys[part]), doc)), pa.array(start[part]), pa.array((end - start)[part]),
+                         pa.array(keys[part].view(np.int64)), pa.array(around[part].view(np.int64)), pa.array(again[part])],
+                        names=["doc", "start", "size", "anchor", "around", "again"])
+
+    return rows.mapInArrow(find, "doc long, start long, size long, anchor long, around long, again boolean")
+
 
-    return rows.mapInArrow(find, "doc binary, start long, size long, anchor long, around long")
+def _compared(found: DataFrame) -> DataFrame:
+    """Surroundings that may share a passage with others: ``repeated`` if all of
+    them stands elsewhere, ``first`` of its copies or not, and ``kinds``, how many
+    different surroundings the anchor has.  The rows are shuffled once."""
+    copies = Window.partitionBy("anchor", "around").orderBy("doc", "start")
+    kinds = F.count_if("first").over(Window.partitionBy("anchor"))
+    return (found.repartition("anchor")
+            .withColumn("first", F.lag("size").over(copies).isNull())
+            .withColumn("repeated", F.col("again") | ~F.col("first") | F.lead("size").over(copies).isNotNull())
+            .withColumn("kinds", kinds).where("repeated OR kinds > 1").drop("around", "again"))
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:
     """The chosen surroundings of each text: their bytes, or hashes of their windows where an anchor has too many."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(text_bytes(batch.column(0)), batch.column(1)):
+            for doc, text, wanted in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2)):
                 wanted = wanted.as_py()
                 for k in range(0, len(wanted), 1000):
                     part = wanted[k:k + 1000]
@@ -157,33 +186,57 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
                     windows = [[xxhash.xxh3_64_intdigest(t[i:i + length]) - (1 << 63) for i in range(len(t) - length + 1)] if w["many"] else None
                                for w, t in zip(part, texts)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([w["anchor"] for w in part], pa.int64()), pa.array([w["around"] for w in part], pa.int64()),
-                         pa.array([w["copies"] for w in part], pa.int64()),
+                        [pa.array([doc] * len(part), pa.int64()), pa.array([w["start"] for w in part], pa.int64()),
+                         pa.array([w["anchor"] for w in part], pa.int64()), pa.array([w["repeated"] for w in part], pa.bool_()),
                          pa.array([None if w["many"] else t for w, t in zip(part, texts)], pa.binary()), pa.array(windows, pa.list_(pa.int64()))],
-                        names=["anchor", "around", "copies", "text", "windows"])
+                        names=["doc", "start", "anchor", "repeated", "text", "windows"])
 
-    return rows.mapInArrow(cut, "anchor long, around long, copies long, text binary, windows array<long>")
+    return rows.mapInArrow(cut, "doc long, start long, anchor long, repeated boolean, text binary, windows array<long>")
 
 
 def _indexed(pieces: DataFrame, indexes: int, length: int) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of what surroundings that stand only once share with others."""
     def match(table: pa.Table) -> pa.Table:
-        found = long_matches(table["text"].to_pylist(), table["copies"].to_numpy() > 1, length)
-        places = pa.array([[dict(start=a, end=b) for a, b in f] for f in found], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-        return pa.table([table["anchor"], table["around"], places], names=["anchor", "around", "places"])
+        repeated = table["repeated"].to_numpy()
+        found = long_matches(table["text"].to_pylist(), repeated, length)
+        places = [(doc, start + a, start + b) for doc, start, known, f in zip(table["doc"].to_pylist(), table["start"].to_pylist(), repeated, found)
+                  if not known for a, b in f]
+        return pa.table([pa.array([p[k] for p in places], pa.int64()) for k in range(3)], names=["doc", "start", "end"])
 
-    return (pieces.where("text IS NOT NULL").select("anchor", "around", "copies", "text", F.pmod("anchor", F.lit(indexes)).alias("index"))
-            .groupBy("index").applyInArrow(match, f"anchor long, around long, places {_PLACES}").where("size(places) > 0"))
+    return (pieces.where("text IS NOT NULL").select("doc", "start", "repeated", "text", F.pmod("anchor", F.lit(indexes)).alias("index"))
+            .groupBy("index").applyInArrow(match, "doc long, start long, end long"))
 
 
 def _by_hash(pieces: DataFrame, length: int) -> DataFrame:
     """The same for anchors with more surroundings than an index takes: their windows are counted by hash."""
-    windows = pieces.where("windows IS NOT NULL").select("anchor", "around", "copies", F.posexplode("windows").alias("at", "window"))
-    again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("c")).where("c > 1").select("anchor", "window")
+    windows = pieces.where("windows IS NOT NULL").select("doc", "start", "anchor", "repeated", F.posexplode("windows").alias("at", "window"))
+    again = (windows.groupBy("anchor", "window").agg(F.count("*").alias("c"), F.max("repeated").alias("r"))
+             .where("c > 1 OR r").select("anchor", "window"))
     # Neighbours differ from their number by the same, and make one place.
-    number = F.row_number().over(Window.partitionBy("anchor", "around").orderBy("at"))
-    place = F.struct(F.min("at").cast("long").alias("start"), (F.max("at") + length).cast("long").alias("end"))
-    return (windows.join(again, ["anchor", "window"]).withColumn("from", F.col("at") - number).groupBy("anchor", "around", "from")
-            .agg(place.alias("place")).groupBy("anchor", "around").agg(F.collect_list("place").alias("places")))
+    number = F.row_number().over(Window.partitionBy("doc", "start", "anchor").orderBy("at"))
+    return (windows.where("NOT repeated").join(again, ["anchor", "window"]).withColumn("from", F.col("at") - number)
+            .groupBy("doc", "start", "anchor", "from").agg(F.min("at").alias("a"), F.max("at").alias("b"))
+            .select("doc", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b") + length).alias("end")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """``doc`` and its ``spans`` in order, those that overlap or touch as one."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            start, end = (x.to_numpy() for x in lists.flatten().flatten())
+            # Each document's places lie behind those of the one before it.
+            wide = int(end.max(initial=0)) + 1
+            shift = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) * wide
+            by = np.argsort(start + shift)
+            start, reach = (start + shift)[by], np.maximum.accumulate((end + shift)[by])
+            first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])[:len(start)])
+            start, end = start[first], reach[np.append(first[1:], len(reach))[:len(first)] - 1]
+            places = pa.StructArray.from_arrays([pa.array(start % wide), pa.array(end - start + start % wide)], ["start", "end"])
+            offsets = np.searchsorted(start, np.arange(len(lists) + 1) * wide)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), places)], names=["doc", "spans"])
+
+    return spans.mapInArrow(merge, f"doc long, spans {_PLACES}")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,36 +250,26 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     any, and so are repeated rows, whose texts go if long enough.  Other columns
     are not read."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    name = F.col("id").cast("string")
-    doc = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.length(name), F.lit(-1)), name, "text"))).alias("doc")
-    found = materialize(_anchors(rows.where(F.octet_length("text") >= length).select(doc, "text"), length), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor")
-    found = materialize(found.join(bounded_broadcast(again, 1_000_000), "anchor"), "anchors")
-    around = materialize(found.groupBy("anchor", "around")
-                         .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "size")).alias("first")), "surroundings")
-    many = around.groupBy("anchor").agg(F.count("*").alias("c")).where(F.col("c") > _SURROUNDINGS).select("anchor", F.lit(True).alias("many"))
-    wanted = (around.join(many, "anchor", "left").groupBy("first.doc")
-              .agg(F.collect_list(F.struct("first.start", "first.size", "anchor", "around", "copies", F.coalesce("many", F.lit(False)).alias("many")))
-                   .alias("wanted")))
-    pieces = materialize(_cut(rows.select(doc, "text").dropDuplicates(["doc"]).join(wanted, "doc").select("text", "wanted"), length), "pieces")
-    indexes = 1 + (around.agg(F.sum("first.size")).first()[0] or 0) // _INDEX
-    places = _indexed(pieces, indexes, length).union(_by_hash(pieces, length))
-    spans = (found.join(places, ["anchor", "around"]).select("doc", F.expr("transform(places, p -> struct(p.start + start AS start, p.end + start AS end))").alias("p"))
-             .groupBy("doc").agg(F.flatten(F.collect_list("p")).alias("spans")))
-    spans = materialize(spans, "spans")
+    doc = F.xxhash64(F.col("id").cast("string"), "text").alias("doc")
+    found = materialize(_compared(_anchors(rows.where(F.octet_length("text") >= length).select(doc, "text"), length)), "surroundings")
+    shared = found.where("first AND kinds > 1")
+    wanted = materialize(shared.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "anchor", "repeated", (F.col("kinds") > _SURROUNDINGS).alias("many")))
+                                                   .alias("wanted")), "wanted")
+    # Only texts with such surroundings are moved.
+    texts = rows.select(doc, "text").join(bounded_broadcast(wanted.select("doc"), _FEW), "doc", "semi").dropDuplicates(["doc"])
+    pieces = materialize(_cut(texts.join(wanted, "doc").select("doc", "text", "wanted"), length), "pieces")
+    indexes = 1 + (shared.agg(F.sum("size")).first()[0] or 0) // _INDEX
+    whole = found.where("repeated").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
+    spans = materialize(_merged(whole.union(_indexed(pieces, indexes, length)).union(_by_hash(pieces, length))
+                                .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))), "spans")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
             for text, spans in zip(text_bytes(batch.column(1)), batch.column(2)):
-                merged: list[dict] = []
-                for span in sorted(spans.as_py() or (), key=itemgetter("start")):
-                    if merged and span["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-                    else:
-                        merged.append(span)
-                edges = [0, *(x for s in merged for x in (s["start"], s["end"])), len(text)]
-                removed.append(merged)
+                spans = spans.as_py() or []
+                edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(text)]
+                removed.append(spans)
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, text_bytes(batch.column(1))), pa.int64()),

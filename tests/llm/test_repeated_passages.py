@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from sitrep.llm import repeated_passages
 from sitrep.llm.repeated_passages import RunLengthIndex, anchors, drop_repeated_passages, long_matches
+from sitrep.session import checkpoint_root
 from tests.llm.rows import docs_frame
 
 
@@ -82,3 +84,22 @@ def test_documents_equal_brute_force(spark, rows, monkeypatch, most):
 
 def test_no_documents(spark):
     assert drop_repeated_passages(docs_frame(spark, [])).count() == 0
+
+
+def test_short_phrases_leave_little_to_compare(spark):
+    """Texts full of common phrases, none as long as a passage, take less room on the way than themselves."""
+    rng = random.Random(4)
+    phrases = ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(20)]
+    rows = [(i, "".join(rng.choice(phrases) + "".join(rng.choices("abcdefgh ", k=40)) for _ in range(250))) for i in range(100)]
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    found = drop_repeated_passages(docs_frame(spark, rows)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(rows)
+    assert sum(f.stat().st_size for f in set(scratch.rglob("*.parquet")) - before) < sum(len(t) for _, t in rows) / 4
+
+
+def test_a_repeated_line_has_few_anchors(spark):
+    """However often a line stands in a text, no anchor's rows grow with it."""
+    line = "".join(random.Random(5).choices("abcdefgh ", k=80))
+    rows = spark.createDataFrame([(i, line * 2000) for i in range(5)], "doc long, text string")
+    assert repeated_passages._anchors(rows, 200).count() < 50
