@@ -118,6 +118,33 @@ def test_refresh_reads_each_landed_register_once(spark, data_dir, tmp_path, monk
     assert sorted(n for r, n in read if r == root) == sorted(refresh.RECORD_KEYS)
 
 
+def test_refresh_finds_the_messages_of_a_sample_together(spark, tmp_path, monkeypatch):
+    """Neither the latest result nor the corrections of a sample need a shuffle."""
+    from sitrep.plans import refresh
+    # Samples made up for the test: 1 was corrected, and its correction sent twice; 2 has one message.
+    spark.sql("""SELECT * FROM VALUES (1L, timestamp'2021-03-01 08:00:00', 'negative'), (1L, timestamp'2021-03-02 08:00:00', 'positive'),
+        (1L, timestamp'2021-03-02 08:00:00', 'positive'), (2L, timestamp'2021-03-01 09:00:00', 'negative')
+        AS t(sample_id, received_at, laboratory_result)""").write.parquet(f"{tmp_path}/landed/lab_samples.parquet")
+    monkeypatch.setattr(refresh, "RECORD_KEYS", {"lab_samples": ["sample_id", "received_at"]})
+    registers = refresh.write_registers(spark, f"{tmp_path}/landed", f"{tmp_path}/registers")
+    assert read_register(spark, registers, "lab_samples").count() == 3
+    latest = refresh.CURRENT_TABLES["lab_current"](spark, registers)
+    corrected = refresh.HISTORY_TABLES["lab_result_corrections"](spark, registers)
+    for table in (latest, corrected):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.sample_id, r.result) for r in latest.collect()) == [(1, "positive"), (2, "negative")]
+    assert [(r.sample_id, r.messages, r.first_result) for r in corrected.collect()] == [(1, 2, "negative")]
+
+
+def test_daily_returns_carry_only_the_columns_named(spark, tmp_path):
+    # A return made up for the test.
+    spark.sql("SELECT 7L AS submission_id, '1' AS uid, 1 AS activity_type_select, date'2021-03-01' AS date_report, "
+              "'4' AS activity_info_admissions_m, '9' AS activity_info_staff_on_duty").write.parquet(f"{tmp_path}/facility_returns.parquet")
+    returns = facilities.daily_returns(read_register(spark, str(tmp_path), "facility_returns"), ["activity_info_admissions_m"])
+    assert "staff_on_duty" not in returns._jdf.queryExecution().executedPlan().toString()
+    assert [r.activity_info_admissions_m for r in returns.collect()] == ["4"]
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_ingest_counts_and_quarantine(spark, data_dir, sf, tmp_path):
     import pandas as pd
